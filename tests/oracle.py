@@ -1,0 +1,66 @@
+"""Compare a Spark result with DuckDB reference SQL over the same raw tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+RAW_TABLES = ["kline_records", "ticker_prices", "socket_frames", "load_runs"]
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same(df, sql: str, tables_dir: str, approx_cols: tuple[str, ...] = ()) -> int:
+    """Assert that ``df`` and the SQL give the same multiset of rows; returns the row count."""
+    cols, expected = duckdb_rows(sql, tables_dir)
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    expected = [tuple(_norm(v) for v in r) for r in expected]
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    assert len(got) == len(expected), (len(got), len(expected))
+    got.sort(key=_key)
+    expected.sort(key=_key)
+    for g, e in zip(got, expected):
+        assert len(g) == len(e)
+        for i, (a, b) in enumerate(zip(g, e)):
+            if cols[i] in approx_cols:
+                continue
+            assert _close(a, b), (cols[i], g, e)
+    return len(got)
