@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 # Seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the timestamp range.
 _MIN_SECONDS = -62135596800
 _MAX_SECONDS = 253402300799
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_ms_to_instant(ms: Column) -> Column:
@@ -34,14 +37,14 @@ def epoch_ms_to_instant(ms: Column) -> Column:
 
 def instant_to_local_ntz(ts: Column, tz: str) -> Column:
     """Wall-clock time of an instant in ``tz``, as ``timestamp_ntz``."""
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
 def local_ntz_to_instant(wall: Column, tz: str) -> Column:
     """The instant at which clocks in ``tz`` show the given wall-clock time."""
     utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, utc_wall))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), utc_wall))
 
 
 def local_date(ts: Column, tz: str) -> Column:

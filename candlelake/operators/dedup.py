@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from candlelake.schemas import SILVER_COLUMNS, SILVER_KEY
 
-ARRIVAL_ORDER = [F.col("timestamp").asc(), F.col("partition").asc(), F.col("offset").asc()]
+
+
+def arrival_order() -> list[F.Column]:
+    """Earliest broker time first, then partition and offset."""
+    return [F.col("timestamp").asc(), F.col("partition").asc(), F.col("offset").asc()]
 
 
 def dedup_snapshots(typed: DataFrame, keep: str = "first",
@@ -31,9 +35,9 @@ def dedup_snapshots(typed: DataFrame, keep: str = "first",
     """
     key = SILVER_KEY if key is None else key
     if keep == "first":
-        order = ARRIVAL_ORDER
+        order = arrival_order()
     elif keep == "closed":
-        order = [F.col("is_kline_closed").desc()] + ARRIVAL_ORDER
+        order = [F.col("is_kline_closed").desc()] + arrival_order()
     else:
         raise ValueError(f"keep must be 'first' or 'closed', not {keep!r}")
     w = Window.partitionBy(*key).orderBy(*order)

@@ -9,7 +9,7 @@ from candlelake import LOCAL_TZ
 from candlelake.functions import epoch_ms_to_instant, local_date, local_hour
 from candlelake.operators import candles as C
 from candlelake.operators.decode import raw_fields, typed_messages
-from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES
+from candlelake.plans.reference_sql import TYPED_MESSAGES
 from candlelake.plans.silver import silver_frame
 from candlelake.sources import TableSet
 
@@ -251,5 +251,3 @@ def approx_distinct_symbols_hour(spark: SparkSession, tables_dir: str) -> DataFr
         F.approx_count_distinct("symbol", rsd=0.01).alias("symbols"),
         F.count(F.lit(1)).alias("rows"))
 
-
-__all__ = ["SILVER_CTE"]

@@ -366,5 +366,3 @@ SELECT event_time, symbol, first_trade_id, last_trade_id, base_asset_volume, num
 FROM _t WHERE EXISTS (SELECT 1 FROM targets WHERE targets.started_at IS NOT NULL
                       AND targets.target_date = _t.date AND targets.target_hour = _t.hour)
 """
-
-__all__ = ["GoldSink", "read_silver"]
