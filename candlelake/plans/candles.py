@@ -251,3 +251,11 @@ def approx_distinct_symbols_hour(spark: SparkSession, tables_dir: str) -> DataFr
         F.approx_count_distinct("symbol", rsd=0.01).alias("symbols"),
         F.count(F.lit(1)).alias("rows"))
 
+
+
+def close_price_forecast(spark: SparkSession, tables_dir: str, lookback: int = 30,
+                         horizon: int = 5) -> DataFrame:
+    """Linear-trend forecasts of each symbol's next closes from its final one-minute candles."""
+    from candlelake.operators.forecast import linear_trend_forecast
+    done = _candles_1m(spark, tables_dir).where(F.col("is_final"))
+    return linear_trend_forecast(done, lookback, horizon)

@@ -1 +1,15 @@
-"""Structured Streaming jobs: silver from the topic, and gold upserts."""
+"""Structured Streaming jobs: silver from the topic, gold upserts, hour completion."""
+
+from candlelake.streaming.gold_upsert import merge_batch, start_gold_upsert
+from candlelake.streaming.hour_completion import hour_completion, start_hour_completion
+from candlelake.streaming.silver_stream import dedup_stream, silver_stream, start_silver_stream
+
+__all__ = [
+    "dedup_stream",
+    "hour_completion",
+    "merge_batch",
+    "silver_stream",
+    "start_gold_upsert",
+    "start_hour_completion",
+    "start_silver_stream",
+]
