@@ -52,7 +52,11 @@ def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str
     text = F.col(text_col)
     message = F.when(is_json_object(text),
                      F.from_json(text, WIRE_SCHEMA).cast(RENAMED_SCHEMA))
-    parsed = values.select(*keep, message.alias("_m"))
+    # The parsed struct is produced by a one-element explode.  Filters on the
+    # decoded fields (quality checks, hour selection) cannot be pushed below a
+    # generator, so the JSON is parsed once per message instead of once per
+    # field reference in every pushed-down predicate.
+    parsed = values.select(*keep, F.explode(F.array(message)).alias("_m"))
     return parsed.select(
         *keep,
         *[F.col(f"_m.{name}").alias(name) for name, _ in ENVELOPE_FIELDS],
