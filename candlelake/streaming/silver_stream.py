@@ -33,11 +33,14 @@ def plausible_time(col: str = "event_time") -> F.Column:
 
 
 def dedup_stream(typed: DataFrame, delay: str | None = "1 minute",
-                 order: str = "watermark_first", keys: list[str] | None = None) -> DataFrame:
+                 order: str = "watermark_first", keys: list[str] | None = None,
+                 reject_implausible: bool = True) -> DataFrame:
     """Stateful dedup of typed messages on ``keys`` (default event_time, symbol).
 
     The first row seen of a key is kept.  ``delay=None`` declares no
-    watermark, which gives the same rows as ``order="reference"``.
+    watermark, which gives the same rows as ``order="reference"``.  With the
+    watermark first, rows outside years 2000-2099 are dropped before it
+    unless ``reject_implausible`` is false.
     """
     keys = SILVER_KEY if keys is None else keys
     if delay is None:
@@ -46,7 +49,8 @@ def dedup_stream(typed: DataFrame, delay: str | None = "1 minute",
         return typed.dropDuplicates(keys).withWatermark("event_time", delay)
     if order != "watermark_first":
         raise ValueError(f"order must be 'reference' or 'watermark_first', not {order!r}")
-    return typed.where(plausible_time()).withWatermark("event_time", delay).dropDuplicates(keys)
+    source = typed.where(plausible_time()) if reject_implausible else typed
+    return source.withWatermark("event_time", delay).dropDuplicates(keys)
 
 
 def silver_stream(topic_stream: DataFrame, delay: str | None = "1 minute",
