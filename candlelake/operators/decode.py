@@ -110,6 +110,12 @@ def typed_messages(topic: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     return typed.select(*ARRIVAL, *SILVER_COLUMNS)
 
 
+def typed_from_raw(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Typed silver rows (with arrival columns) from already decoded raw fields."""
+    typed = add_local_date_hour(cast_kline_measures(kline_times(fill_kline_defaults(raw))), tz)
+    return typed.select(*ARRIVAL, *SILVER_COLUMNS)
+
+
 def raw_fields(topic: DataFrame) -> DataFrame:
     """Decoded fields before defaults, with position, broker time and the text."""
     return decode_kline(read_values(topic), keep=ARRIVAL + ["value_text"])
@@ -126,5 +132,6 @@ __all__ = [
     "kline_times",
     "raw_fields",
     "read_values",
+    "typed_from_raw",
     "typed_messages",
 ]

@@ -17,6 +17,7 @@ from candlelake.operators.schedule import attempts_per_hour, load_targets
 from candlelake.plans.load import (
     GoldSink,
     cluster_by_symbol_time,
+    hours_predicate,
     load_hours,
     load_star,
     outcomes_frame,
@@ -24,7 +25,7 @@ from candlelake.plans.load import (
 )
 from candlelake.plans.reference_sql import SILVER_CTE, double_text_sql, local_ntz_sql
 from candlelake.plans.silver import read_hour, read_silver, silver_frame, write_silver
-from candlelake.schemas import GOLD_KEY, GOLD_ORDER, SILVER_PARTITIONS
+from candlelake.schemas import GOLD_KEY, GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
 from candlelake.sources import TableSet, new_work_path
 
 
@@ -285,8 +286,10 @@ def missed_load_hours(spark: SparkSession, tables_dir: str,
     """Feed hours that no successful loader run targeted, with attempts and silver rows."""
     lo = local_ntz_to_instant(F.lit(start_local).cast("timestamp_ntz"), LOCAL_TZ)
     hi = local_ntz_to_instant(F.lit(end_local).cast("timestamp_ntz"), LOCAL_TZ)
-    silver = _silver(spark, tables_dir)
-    hours = (silver.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    # event_time is part of the dedup key, so the window is applied before the dedup.
+    typed = typed_messages(TableSet(tables_dir).topic(spark))
+    in_window = typed.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    hours = (silver_rows(dedup_snapshots(in_window))
              .groupBy("date", "hour").agg(F.count(F.lit(1)).alias("silver_rows")))
     tried = attempts_per_hour(load_targets(TableSet(tables_dir).load_runs(spark)), started_only=False)
     joined = hours.join(tried, ["date", "hour"], "left")
@@ -327,18 +330,29 @@ HAVING count(*) > 1
 """
 
 
-def upsert_new_keys(batch: DataFrame, table_path: str, key: list[str],
-                    spark: SparkSession, fmt: str = "parquet") -> None:
-    """Append the rows of ``batch`` whose key the table does not hold yet.
+def upsert_new_keys(spark: SparkSession, batch: DataFrame, table_path: str,
+                    key: list[str], fmt: str = "parquet") -> int:
+    """Append the rows of ``batch`` whose key the table does not hold yet; returns rows added.
 
-    The table is never truncated; an empty or missing table accepts every row.
+    The table is stored by local date and hour and the key determines the
+    hour, so only the batch's hours are read for the key check.  The table is
+    never truncated; a missing table accepts every row.
     """
+    hours = [(r["date"], r["hour"]) for r in batch.select(*SILVER_PARTITIONS).distinct().collect()]
+    if not hours:
+        return 0
     try:
-        existing = spark.read.format(fmt).load(table_path).select(*key)
-        fresh = batch.join(existing, key, "left_anti")
+        existing = (spark.read.format(fmt).load(table_path)
+                    .where(hours_predicate(hours)).select(*SILVER_PARTITIONS, *key))
+        fresh = batch.join(existing, SILVER_PARTITIONS + key, "left_anti")
     except Exception:  # the table does not exist yet
         fresh = batch
-    fresh.write.mode("append").format(fmt).save(table_path)
+    # Checkpointed first: the new rows are computed from the table they are appended to.
+    fresh = fresh.checkpoint(eager=True)
+    added = fresh.count()
+    if added:
+        fresh.write.mode("append").partitionBy(*SILVER_PARTITIONS).format(fmt).save(table_path)
+    return added
 
 
 def idempotent_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,9 +368,11 @@ def idempotent_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     for wave in (F.col("try_number") <= 1, F.col("try_number") > 1):
         hours = (targets.where(wave).select(F.col("target_date").alias("date"),
                                             F.col("target_hour").alias("hour")).distinct())
-        batch = trade.join(hours, ["date", "hour"], "left_semi").drop(*SILVER_PARTITIONS)
-        upsert_new_keys(batch, path, GOLD_KEY, spark)
-    return spark.read.parquet(path)
+        # One row per distinct target hour: bounded by the hours the run log spans.
+        batch = trade.join(F.broadcast(hours), ["date", "hour"], "left_semi")
+        upsert_new_keys(spark, batch, path, GOLD_KEY)
+    cols = [n for n, _, _ in GOLD_TABLES["TRADE_TRACKS"]]
+    return spark.read.parquet(path).select(*cols)
 
 
 IDEMPOTENT_GOLD_APPEND_SQL = "WITH " + SILVER_CTE + "," + _TARGETS_CTE + f""",

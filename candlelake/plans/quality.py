@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators import quality as Q
-from candlelake.operators.decode import ARRIVAL, raw_fields, typed_messages
+from candlelake.operators.decode import raw_fields, typed_from_raw, typed_messages
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES
 from candlelake.plans.silver import silver_frame
 from candlelake.sources import TableSet, new_work_path
@@ -126,10 +126,7 @@ FROM _g GROUP BY ALL
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages arriving more than a minute of event time behind the newest earlier event."""
     passed, _ = Q.split_quarantine(_raw(spark, tables_dir))
-    kept = passed.select(*ARRIVAL)
-    typed = typed_messages(TableSet(tables_dir).topic(spark)).join(
-        kept, ["timestamp", "partition", "offset"], "left_semi")
-    return Q.late_messages(typed, delay_seconds=60)
+    return Q.late_messages(typed_from_raw(passed), delay_seconds=60)
 
 
 LATE_MESSAGE_REPORT_SQL = "WITH " + _QUARANTINE_CTE + """,

@@ -31,11 +31,14 @@ def write_silver(silver: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     Only partitions present in ``silver`` are replaced (dynamic overwrite), so
     writing the same rows again leaves the table unchanged and other hours
-    are untouched.  Rows are clustered by partition before the write so each
-    task writes few files.
+    are untouched.  Rows are range-partitioned by date, hour, symbol and
+    time: each task writes files for a narrow band of one or a few hours,
+    and an hour holding a large share of the rows is split across tasks
+    instead of landing in one.
     """
-    (silver.repartition(*SILVER_PARTITIONS)
-     .sortWithinPartitions(*SILVER_PARTITIONS, "symbol", "event_time")
+    order = [*SILVER_PARTITIONS, "symbol", "event_time"]
+    (silver.repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SILVER_PARTITIONS)
