@@ -215,3 +215,12 @@ def close_quantiles(candles_1m: DataFrame, accuracy: int = 10000) -> DataFrame:
     agg = priced.groupBy("symbol").agg(F.count(F.lit(1)).alias("candles"), q.alias("_q"))
     return agg.select("symbol", "candles", F.col("_q")[0].alias("p10"),
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
+
+
+def hourly_coverage(candles_1m: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per symbol and local hour: one-minute candles present, final, and missing of 60."""
+    start = F.col("kline_start_time")
+    agg = candles_1m.groupBy(
+        "symbol", local_date(start, tz).alias("date"), local_hour(start, tz).alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("candles"), F.count_if("is_final").alias("final_candles"))
+    return agg.withColumn("missing_minutes", F.greatest(F.lit(60) - F.col("candles"), F.lit(0)).cast("long"))

@@ -259,3 +259,17 @@ def close_price_forecast(spark: SparkSession, tables_dir: str, lookback: int = 3
     from candlelake.operators.forecast import linear_trend_forecast
     done = _candles_1m(spark, tables_dir).where(F.col("is_final"))
     return linear_trend_forecast(done, lookback, horizon)
+
+
+def candle_coverage_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each symbol's local hour of one-minute candles is (of 60 minutes)."""
+    return C.hourly_coverage(_candles_1m(spark, tables_dir))
+
+
+CANDLE_COVERAGE_HOUR_SQL = "WITH " + _CANDLES_CTE + """
+SELECT symbol, CAST(timezone('Asia/Ho_Chi_Minh', kline_start_time) AS DATE) AS date,
+       CAST(hour(timezone('Asia/Ho_Chi_Minh', kline_start_time)) AS INTEGER) AS hour,
+       count(*) AS candles, count(*) FILTER (WHERE is_final) AS final_candles,
+       CAST(greatest(60 - count(*), 0) AS BIGINT) AS missing_minutes
+FROM c1 GROUP BY ALL
+"""

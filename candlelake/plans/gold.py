@@ -23,10 +23,10 @@ from candlelake.plans.load import (
     outcomes_frame,
     write_gold,
 )
-from candlelake.plans.reference_sql import SILVER_CTE, double_text_sql, local_ntz_sql
+from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES, double_text_sql, local_ntz_sql
 from candlelake.plans.silver import read_hour, read_silver, silver_frame, write_silver
 from candlelake.schemas import GOLD_KEY, GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
-from candlelake.sources import TableSet, new_work_path
+from candlelake.sources import TableSet, new_work_path, path_exists
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,12 +341,11 @@ def upsert_new_keys(spark: SparkSession, batch: DataFrame, table_path: str,
     hours = [(r["date"], r["hour"]) for r in batch.select(*SILVER_PARTITIONS).distinct().collect()]
     if not hours:
         return 0
-    try:
+    fresh = batch
+    if path_exists(spark, table_path):
         existing = (spark.read.format(fmt).load(table_path)
                     .where(hours_predicate(hours)).select(*SILVER_PARTITIONS, *key))
         fresh = batch.join(existing, SILVER_PARTITIONS + key, "left_anti")
-    except Exception:  # the table does not exist yet
-        fresh = batch
     # Checkpointed first: the new rows are computed from the table they are appended to.
     fresh = fresh.checkpoint(eager=True)
     added = fresh.count()
@@ -382,3 +381,40 @@ SELECT event_time, symbol, first_trade_id, last_trade_id, base_asset_volume, num
 FROM _t WHERE EXISTS (SELECT 1 FROM targets WHERE targets.started_at IS NOT NULL
                       AND targets.target_date = _t.date AND targets.target_hour = _t.hour)
 """
+
+
+def rows_missed_by_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows an append-once hourly load misses because they arrived after its run started.
+
+    For every successful run: its target hour, the hour's silver rows, and
+    those whose kept message reached the topic after the run's start - rows
+    that a load which never revisits an hour leaves out of gold.
+    """
+    kept = dedup_snapshots(typed_messages(TableSet(tables_dir).topic(spark)))
+    per_hour = kept.select("date", "hour", F.col("timestamp").alias("arrival"))
+    runs = (load_targets(TableSet(tables_dir).load_runs(spark))
+            .where(F.col("loaded") & F.col("started_at").isNotNull())
+            .select("run_id", "started_at", F.col("target_date").alias("date"),
+                    F.col("target_hour").alias("hour")))
+    # One row per successful run: bounded by the run log, so it is broadcast.
+    joined = per_hour.join(F.broadcast(runs), ["date", "hour"])
+    out = joined.groupBy("run_id", "date", "hour").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count_if(F.col("arrival") > F.col("started_at")).alias("arrived_after_start"))
+    return runs.select("run_id", "date", "hour").join(out, ["run_id", "date", "hour"], "left").select(
+        "run_id", F.col("date").alias("target_date"), F.col("hour").alias("target_hour"),
+        F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+        F.coalesce("arrived_after_start", F.lit(0)).alias("arrived_after_start"))
+
+
+ROWS_MISSED_BY_HOURLY_LOAD_SQL = "WITH " + TYPED_MESSAGES + "," + _TARGETS_CTE + """,
+_kept AS (SELECT date, hour, "timestamp" AS arrival FROM typed
+          QUALIFY row_number() OVER (PARTITION BY event_time, symbol
+                                     ORDER BY "timestamp", "partition", "offset") = 1),
+_runs AS (SELECT run_id, started_at, target_date, target_hour FROM targets
+          WHERE loaded AND started_at IS NOT NULL)
+SELECT r.run_id, r.target_date, r.target_hour, count(k.arrival) AS silver_rows,
+       count(k.arrival) FILTER (WHERE k.arrival > r.started_at) AS arrived_after_start
+FROM _runs r LEFT JOIN _kept k ON k.date = r.target_date AND k.hour = r.target_hour
+GROUP BY r.run_id, r.target_date, r.target_hour
+"""

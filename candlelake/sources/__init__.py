@@ -8,17 +8,20 @@ from candlelake.sources.tables import (
     read_ticker_table,
     read_topic,
     read_topic_stream,
+    spread_small_input,
 )
-from candlelake.sources.workspace import new_work_path, shared_folder
+from candlelake.sources.workspace import new_work_path, path_exists, shared_folder
 
 __all__ = [
     "KAFKA_TOPIC_OPTIONS",
     "TableSet",
     "new_work_path",
+    "path_exists",
     "read_frames",
     "read_load_runs",
     "read_ticker_table",
     "read_topic",
     "read_topic_stream",
     "shared_folder",
+    "spread_small_input",
 ]

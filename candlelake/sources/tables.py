@@ -39,18 +39,31 @@ class TableSet:
         return spark.read.parquet(self.path(name))
 
     def topic(self, spark: SparkSession) -> DataFrame:
-        return read_topic(spark, self.path("kline_records"))
+        return spread_small_input(spark, read_topic(spark, self.path("kline_records")))
 
     def tickers(self, spark: SparkSession) -> DataFrame:
         return read_ticker_table(spark, self.path("ticker_prices"))
 
     def frames(self, spark: SparkSession) -> DataFrame:
-        return read_frames(spark, self.path("socket_frames"))
+        return spread_small_input(spark, read_frames(spark, self.path("socket_frames")))
 
     def load_runs(self, spark: SparkSession) -> DataFrame:
         return read_load_runs(spark, self.path("load_runs"))
 
 
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores over all cores.
+
+    Decoding JSON is CPU-bound, and a small topic stored in a few large row
+    groups would otherwise be decoded by a few tasks.  A large input already
+    has more splits than cores and is returned unchanged, without a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Batch-read every message of the topic, from the earliest offsets.

@@ -27,3 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return os.path.join(shared_folder(spark), "candlelake", f"{name}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
