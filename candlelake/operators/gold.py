@@ -10,7 +10,7 @@ lake's local zone without a zone (``timestamp_ntz``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake import LOCAL_TZ
@@ -100,3 +100,75 @@ def primary_key_violations(rows: DataFrame, weight: str | None = None) -> DataFr
     n = F.sum(weight) if weight else F.count(F.lit(1))
     return (rows.groupBy(*GOLD_KEY).agg(n.cast("long").alias("row_count"))
             .where(F.col("row_count") > 1))
+
+
+def gold_key_rows(silver: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Every gold row's table, key and flag, from one pass over silver.
+
+    A silver row yields a TRADE row, and STATE and DATA rows when it is a
+    final snapshot.  The silver key columns are kept, so per-key work can
+    reuse the partitioning of the deduplication.
+    """
+    closed = F.col("is_kline_closed")
+    entries = F.filter(F.array(
+        F.struct(F.lit("STATE_TRACKS").alias("t"), closed.alias("present")),
+        F.struct(F.lit("TRADE_TRACKS").alias("t"), F.lit(True).alias("present")),
+        F.struct(F.lit("DATA_TRACKS").alias("t"), closed.alias("present")),
+    ), lambda e: F.coalesce(e["present"], F.lit(False)))
+    fanned = silver.select(
+        F.col("event_time").alias("_instant"), "symbol",
+        instant_to_local_ntz(F.col("event_time"), tz).alias("event_time"),
+        "is_kline_closed", F.explode(entries).alias("_e"))
+    return fanned.select(F.col("_e.t").alias("table_name"), "_instant", "event_time", "symbol",
+                         "is_kline_closed")
+
+
+def row_reject_reason() -> F.Column:
+    """``reject_reason`` for rows of all three tables, keyed on their ``table_name``."""
+    return (F.when(F.col("event_time").isNull() | F.col("symbol").isNull(), F.lit("null_key"))
+            .when(F.char_length("symbol") > SYMBOL_MAX_CHARS, F.lit("symbol_too_long"))
+            .when((F.col("table_name") == "STATE_TRACKS") & F.col("is_kline_closed").isNull(),
+                  F.lit("null_flag")))
+
+
+def hour_checks(silver_hour: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Input, accepted and rejected rows, repeated keys and STATE orphans per gold table.
+
+    Two aggregations over the fanned-out gold rows: per key (grouped by the
+    silver key, which the deduplication already partitioned), then overall.
+    """
+    rows = gold_key_rows(silver_hour, tz).withColumn("_ok", row_reject_reason().isNull())
+    tables = ["STATE_TRACKS", "TRADE_TRACKS", "DATA_TRACKS"]
+    per_key_aggs = []
+    for t in tables:
+        mine = F.col("table_name") == t
+        per_key_aggs += [F.count_if(mine).alias(f"n_{t}"), F.count_if(mine & F.col("_ok")).alias(f"a_{t}")]
+    per_key = rows.groupBy("_instant", "symbol").agg(*per_key_aggs)
+    totals = []
+    for t in tables:
+        n, a = F.col(f"n_{t}"), F.col(f"a_{t}")
+        orphans = F.lit(0) if t == "STATE_TRACKS" else F.sum(F.when(F.col("a_STATE_TRACKS") == 0, a).otherwise(0))
+        totals.append(F.struct(
+            F.lit(t).alias("table_name"), F.sum(n).alias("input_rows"), F.sum(a).alias("accepted"),
+            F.sum(n - a).alias("rejected"), F.count_if(a > 1).alias("duplicate_keys"),
+            orphans.alias("orphans")))
+    overall = per_key.agg(F.array(*totals).alias("_t"))
+    out = overall.select(F.inline("_t"))
+    return out.select("table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                                      ("input_rows", "accepted", "rejected", "duplicate_keys", "orphans")]
+                      ).withColumn("balanced", F.col("accepted") + F.col("rejected") == F.col("input_rows"))
+
+
+def trade_orphans_of_silver(silver: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """TRADE rows with no STATE row, computed from the silver they both come from.
+
+    STATE holds a key exactly when silver holds a final snapshot with it, so
+    the check is a window over the silver key.  Deduplication has already
+    hash-partitioned and sorted silver by that key, so no shuffle is added;
+    an anti-join on the gold key would shuffle both tables again.  The gold
+    key is the local wall-clock time, unique per instant in a zone that never
+    repeats an hour (true of Asia/Ho_Chi_Minh); for other zones use
+    ``foreign_key_orphans`` on the gold rows.
+    """
+    has_parent = F.bool_or("is_kline_closed").over(Window.partitionBy("event_time", "symbol"))
+    return trade_tracks(silver.withColumn("_parent", has_parent).where(~F.col("_parent")), tz)

@@ -81,14 +81,13 @@ DATA_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{_DATA_SQL} FROM silver WHERE is_kl
 
 
 def conform_gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold rows the warehouse DDL would refuse, per table, with the first reason."""
-    silver = _silver(spark, tables_dir)
-    out = None
-    for table in GOLD_ORDER:
-        _, rejected = G.conform(G.BUILDERS[table](silver), table)
-        part = rejected.select(F.lit(table).alias("table_name"), "event_time", "symbol", "reason")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Gold rows the warehouse DDL would refuse, per table, with the first reason.
+
+    One pass over silver: each silver row fans out into its gold rows, whose
+    keys alone decide the reason.
+    """
+    rows = G.gold_key_rows(_silver(spark, tables_dir)).withColumn("reason", G.row_reject_reason())
+    return rows.where(F.col("reason").isNotNull()).select("table_name", "event_time", "symbol", "reason")
 
 
 _REASON_SQL = ("CASE WHEN event_time IS NULL OR symbol IS NULL THEN 'null_key' "
@@ -109,8 +108,7 @@ SELECT * FROM _all WHERE reason IS NOT NULL
 
 def trade_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TRADE_TRACKS rows whose key has no STATE_TRACKS row."""
-    silver = _silver(spark, tables_dir)
-    orphans = G.foreign_key_orphans(G.trade_tracks(silver), G.state_tracks(silver))
+    orphans = G.trade_orphans_of_silver(_silver(spark, tables_dir))
     return orphans.select("event_time", "symbol", "number_of_trades")
 
 
@@ -169,34 +167,7 @@ def load_hours_backfill(spark: SparkSession, tables_dir: str,
 def gold_hour_checks(spark: SparkSession, tables_dir: str,
                      date: str = "2026-05-10", hour: int = 23) -> DataFrame:
     """Repeated keys, orphans of STATE, rejects and row balance of one hour's gold rows."""
-    silver = silver_hour_frame(spark, tables_dir, date, hour)
-    flagged = None
-    for table in GOLD_ORDER:
-        rows = G.BUILDERS[table](silver)
-        part = rows.select(F.lit(table).alias("table_name"), *GOLD_KEY,
-                           G.reject_reason(table).isNull().alias("accepted"))
-        flagged = part if flagged is None else flagged.unionByName(part)
-    ok = flagged.where("accepted")
-    state_keys = ok.where(F.col("table_name") == "STATE_TRACKS").select(*GOLD_KEY).distinct()
-    counts = flagged.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if("accepted").alias("accepted"),
-        F.count_if(~F.col("accepted")).alias("rejected"))
-    dups = (ok.groupBy("table_name", *GOLD_KEY).count().where(F.col("count") > 1)
-            .groupBy("table_name").agg(F.count(F.lit(1)).alias("duplicate_keys")))
-    orphans = (ok.where(F.col("table_name") != "STATE_TRACKS")
-               .join(state_keys, GOLD_KEY, "left_anti")
-               .groupBy("table_name").agg(F.count(F.lit(1)).alias("orphans")))
-    names = spark.createDataFrame([(t,) for t in GOLD_ORDER], "table_name string")
-    out = (names.join(counts, "table_name", "left").join(dups, "table_name", "left")
-           .join(orphans, "table_name", "left"))
-    out = out.select("table_name", *[_zero_if_null(c) for c in
-                                     ("input_rows", "accepted", "rejected", "duplicate_keys", "orphans")])
-    return out.withColumn("balanced", F.col("accepted") + F.col("rejected") == F.col("input_rows"))
-
-
-def _zero_if_null(name: str) -> F.Column:
-    return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return G.hour_checks(silver_hour_frame(spark, tables_dir, date, hour))
 
 
 _HOUR_GOLD_CTE = SILVER_CTE + f""",
