@@ -33,7 +33,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_frame(TableSet(tables_dir).topic(spark))
 
 
-def silver_hour_frame(spark: SparkSession, tables_dir: str, date: str, hour: int) -> DataFrame:
+def _silver_hour(spark: SparkSession, tables_dir: str, date: str, hour: int) -> DataFrame:
     """Silver rows of one local hour, computed from the topic.
 
     The hour is a function of ``event_time``, which is part of the dedup key,
@@ -123,7 +123,7 @@ WHERE NOT EXISTS (SELECT 1 FROM _s WHERE _s.event_time = _t.event_time AND _s.sy
 def closed_candles_hour(spark: SparkSession, tables_dir: str,
                         date: str = "2026-05-10", hour: int = 23) -> DataFrame:
     """Which candles closed in one local hour, and at what prices (DATA_TRACKS rows)."""
-    return G.data_tracks(silver_hour_frame(spark, tables_dir, date, hour))
+    return G.data_tracks(_silver_hour(spark, tables_dir, date, hour))
 
 
 CLOSED_CANDLES_HOUR_SQL = "WITH " + SILVER_CTE + f"""
@@ -167,7 +167,7 @@ def load_hours_backfill(spark: SparkSession, tables_dir: str,
 def gold_hour_checks(spark: SparkSession, tables_dir: str,
                      date: str = "2026-05-10", hour: int = 23) -> DataFrame:
     """Repeated keys, orphans of STATE, rejects and row balance of one hour's gold rows."""
-    return G.hour_checks(silver_hour_frame(spark, tables_dir, date, hour))
+    return G.hour_checks(_silver_hour(spark, tables_dir, date, hour))
 
 
 _HOUR_GOLD_CTE = SILVER_CTE + f""",

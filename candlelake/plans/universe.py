@@ -79,14 +79,14 @@ universe AS (SELECT lower(symbol) AS symbol, price, rank, lower(symbol) || '@kli
                     CAST((rank - 1) // 50 + 1 AS BIGINT) AS batch_id FROM _ur WHERE rank <= 100)"""
 
 
-def universe_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.select_universe(_tickers(spark, tables_dir))
 
 
 def select_symbol_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Choose the current universe and write it as the feed client's table; read it back."""
     path = new_work_path(spark, "universe")
-    universe_frame(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(path)
+    _universe(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -144,7 +144,7 @@ SELECT *, CASE WHEN prev_price <> 0 THEN (price - prev_price) / prev_price END A
 def restrict_to_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages of the current universe's 1-minute candles."""
     typed = typed_messages(TableSet(tables_dir).topic(spark))
-    kept = U.restrict_to_universe(typed, universe_frame(spark, tables_dir), "1m")
+    kept = U.restrict_to_universe(typed, _universe(spark, tables_dir), "1m")
     return kept.select("partition", "offset", "symbol", "event_time")
 
 
@@ -157,7 +157,7 @@ WHERE "interval" = '1m' AND lower(symbol) IN (SELECT symbol FROM universe)
 def universe_without_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Universe symbols for which the topic holds no 1-minute messages."""
     typed = typed_messages(TableSet(tables_dir).topic(spark))
-    return U.universe_without_feed(typed, universe_frame(spark, tables_dir), "1m")
+    return U.universe_without_feed(typed, _universe(spark, tables_dir), "1m")
 
 
 UNIVERSE_WITHOUT_FEED_SQL = "WITH " + TYPED_MESSAGES + "," + _UNIVERSE_CTE + """
@@ -169,7 +169,7 @@ WHERE NOT EXISTS (SELECT 1 FROM typed WHERE "interval" = '1m' AND lower(typed.sy
 def universe_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of the universe's 1-minute candles only, as the subscription would build it."""
     typed = typed_messages(TableSet(tables_dir).topic(spark))
-    kept = U.restrict_to_universe(typed, universe_frame(spark, tables_dir), "1m")
+    kept = U.restrict_to_universe(typed, _universe(spark, tables_dir), "1m")
     return silver_rows(dedup_snapshots(kept))
 
 

@@ -94,3 +94,11 @@ def test_empty_hour_loads_zero_rows(spark):
     silver = silver_frame(topic(spark, [kline(x=True)])).where("hour = 99")
     out = load_star(silver, GoldSink(tempfile.mkdtemp(prefix="gold-")))
     assert [(o.rows_loaded, o.rows_rejected, o.ok) for o in out] == [(0, 0, True)] * 3
+
+
+def test_orphans_by_window_equal_the_anti_join(spark, odd):
+    from candlelake.operators import gold as G
+    silver = silver_frame(TableSet(odd).topic(spark))
+    by_window = {tuple(r) for r in G.trade_orphans_of_silver(silver).collect()}
+    by_join = {tuple(r) for r in G.foreign_key_orphans(G.trade_tracks(silver), G.state_tracks(silver)).collect()}
+    assert by_window == by_join and by_window
