@@ -26,7 +26,7 @@ from candlelake.plans.load import (
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES, double_text_sql, local_ntz_sql
 from candlelake.plans.silver import read_hour, read_silver, silver_frame, write_silver
 from candlelake.schemas import GOLD_KEY, GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
-from candlelake.sources import TableSet, new_work_path, path_exists
+from candlelake.sources import TableSet, materialize, new_work_path, path_exists
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,8 +317,8 @@ def upsert_new_keys(spark: SparkSession, batch: DataFrame, table_path: str,
         existing = (spark.read.format(fmt).load(table_path)
                     .where(hours_predicate(hours)).select(*SILVER_PARTITIONS, *key))
         fresh = batch.join(existing, SILVER_PARTITIONS + key, "left_anti")
-    # Checkpointed first: the new rows are computed from the table they are appended to.
-    fresh = fresh.checkpoint(eager=True)
+    # Stored first: the new rows are computed from the table they are appended to.
+    fresh = materialize(spark, fresh, "upsert_batch")
     added = fresh.count()
     if added:
         fresh.write.mode("append").partitionBy(*SILVER_PARTITIONS).format(fmt).save(table_path)
@@ -331,15 +331,18 @@ def idempotent_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     First attempts and retries are applied as two waves, in start order; the
     retries find their keys present and add nothing.
     """
-    trade = G.trade_tracks(_silver(spark, tables_dir), layout=True)
     targets = load_targets(TableSet(tables_dir).load_runs(spark)).where(
-        F.col("started_at").isNotNull())
+        F.col("started_at").isNotNull()).select(
+        "try_number", F.col("target_date").alias("date"), F.col("target_hour").alias("hour"))
+    # One row per distinct target hour: bounded by the hours the run log spans.
+    targeted = F.broadcast(targets.select("date", "hour").distinct())
+    # The targeted TRADE rows are built once and stored; every wave reads them.
+    trade = materialize(spark, G.trade_tracks(_silver(spark, tables_dir), layout=True)
+                        .join(targeted, ["date", "hour"], "left_semi"), "trade_batch")
     path = new_work_path(spark, "trade_tracks")
     for wave in (F.col("try_number") <= 1, F.col("try_number") > 1):
-        hours = (targets.where(wave).select(F.col("target_date").alias("date"),
-                                            F.col("target_hour").alias("hour")).distinct())
-        # One row per distinct target hour: bounded by the hours the run log spans.
-        batch = trade.join(F.broadcast(hours), ["date", "hour"], "left_semi")
+        hours = F.broadcast(targets.where(wave).select("date", "hour").distinct())
+        batch = trade.join(hours, ["date", "hour"], "left_semi")
         upsert_new_keys(spark, batch, path, GOLD_KEY)
     cols = [n for n, _, _ in GOLD_TABLES["TRADE_TRACKS"]]
     return spark.read.parquet(path).select(*cols)

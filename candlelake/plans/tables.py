@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlelake.operators.dedup import dedup_snapshots
 from candlelake.schemas import SILVER_COLUMNS, SILVER_KEY, SILVER_PARTITIONS
+from candlelake.sources import materialize
 
 
 def append_silver(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -93,9 +94,9 @@ def merge_new_keys(spark: SparkSession, silver_path: str, typed_batch: DataFrame
     existing = spark.read.format(fmt).load(silver_path).select(*SILVER_PARTITIONS, *SILVER_KEY)
     fresh = candidates.join(existing, SILVER_PARTITIONS + SILVER_KEY, "left_anti")
     # The new rows are computed from the table they are appended to, so they
-    # are checkpointed to the shared folder first: a lost executor then
-    # recomputes from the checkpoint, never from the half-written table.
-    staged = fresh.checkpoint(eager=True)
+    # are stored in the shared folder first: a lost executor then rereads
+    # them, never recomputes them from the half-written table.
+    staged = materialize(spark, fresh, "merge_batch")
     counts = staged.groupBy(*SILVER_PARTITIONS).count().collect()
     if counts:
         append_silver(staged, silver_path, fmt)

@@ -10,10 +10,11 @@ from candlelake.sources.tables import (
     read_topic_stream,
     spread_small_input,
 )
-from candlelake.sources.workspace import new_work_path, path_exists, shared_folder
+from candlelake.sources.workspace import materialize, new_work_path, path_exists, shared_folder
 
 __all__ = [
     "KAFKA_TOPIC_OPTIONS",
+    "materialize",
     "TableSet",
     "new_work_path",
     "path_exists",
