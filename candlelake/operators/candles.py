@@ -74,7 +74,9 @@ def candle_gaps(candles_1m: DataFrame) -> DataFrame:
     minutes in between, so no calendar of all minutes is ever built.
     """
     w = _by_symbol_time()
-    starts = candles_1m.select("symbol", "kline_start_time").distinct()
+    # Finished candles are unique per (symbol, interval, start), so the starts
+    # of one interval need no further de-duplication.
+    starts = candles_1m.select("symbol", "kline_start_time")
     nxt = starts.withColumn("_next", F.lead("kline_start_time").over(w))
     gaps = nxt.where(F.unix_seconds("_next") - F.unix_seconds("kline_start_time") > 60)
     return gaps.select(
