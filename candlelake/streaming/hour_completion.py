@@ -1,9 +1,11 @@
 """When is a local hour of events final?  An hourly count under the watermark.
 
 Hourly event windows are aggregated with a one-minute watermark in append
-mode, so Spark emits an hour once the watermark passes its end: from then on
-no message of that hour is accepted.  Each emitted hour is stamped with the
-micro-batch that finalised it.
+mode, so Spark emits an hour once the watermark passes its end.  Spark
+drops late rows against the previous micro-batch's watermark, so a message
+of that hour arriving in the very batch that emits it is still counted;
+from the next batch on, the hour accepts nothing.  Each emitted hour is
+stamped with the micro-batch that finalised it.
 """
 
 from __future__ import annotations

@@ -4,16 +4,27 @@ Rows are (symbol, epoch second); each batch lands as its own file with a
 later modification time, and the query runs with ``availableNow``.
 """
 
+import datetime as dt
+import json
 import os
 import tempfile
 import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from candlelake.operators.decode import typed_messages
 from candlelake.schemas import SILVER_KEY
 from candlelake.sources import read_topic_stream
-from candlelake.streaming import dedup_stream, silver_stream, start_silver_stream
+from candlelake.streaming import (
+    dedup_stream,
+    hour_completion,
+    silver_stream,
+    start_hour_completion,
+    start_silver_stream,
+)
 from tests.kline_rows import kline, topic
 
 SCHEMA = "symbol string, seconds long"
@@ -78,3 +89,39 @@ def test_silver_stream_restart_adds_no_rows(spark):
     got = spark.read.parquet(out)
     batch_keys = typed_messages(topic(spark, msgs)).select(*SILVER_KEY).distinct()
     assert got.count() == got.select(*SILVER_KEY).distinct().count() == batch_keys.count()
+
+
+def _land_files(folder, batches):
+    """One parquet file per batch of messages, with rising modification times."""
+    schema = pa.schema([("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("value", pa.binary())])
+    start = dt.datetime(2026, 5, 10, 12, 0, tzinfo=dt.timezone.utc)
+    base, offset = time.time() - 100, 0
+    for i, msgs in enumerate(batches):
+        rows = []
+        for m in msgs:
+            rows.append({"partition": 0, "offset": offset, "timestamp": start + dt.timedelta(seconds=offset),
+                         "value": json.dumps(m).encode("utf-8")})
+            offset += 1
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        os.utime(path, (base + i, base + i))
+
+
+def test_hour_is_reported_once_the_watermark_passes_it(spark):
+    hour0 = 1778414400000  # 2026-05-10 12:00 UTC, 19:00 local
+    landing = tempfile.mkdtemp(prefix="topic-")
+    _land_files(landing, [
+        [kline(symbol="A", E=hour0 + 5_000), kline(symbol="B", E=hour0 + 3_000_000, x=True)],
+        [kline(symbol="A", E=hour0 + 3_700_000)],   # watermark passes 13:00 UTC
+        [kline(symbol="A", E=hour0 + 3_800_000)],   # the first hour is emitted here
+        [kline(symbol="C", E=hour0 + 10_000)],      # late for the emitted hour: dropped
+        [kline(symbol="A", E=hour0 + 7_400_000)],   # closes the second hour
+    ])
+    stream = read_topic_stream(spark, landing, schema=spark.read.parquet(landing).schema)
+    out = os.path.join(tempfile.mkdtemp(prefix="hours-"), "h")
+    start_hour_completion(hour_completion(stream), out, tempfile.mkdtemp(prefix="hours-ck-"),
+                          available_now=True).awaitTermination()
+    rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.hour_start)
+    assert [(r.hour, r.messages, r.closed_messages) for r in rows] == [(19, 2, 1), (20, 2, 0)]
+    assert rows[0].final_batch < rows[1].final_batch
