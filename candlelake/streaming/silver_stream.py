@@ -6,7 +6,7 @@ appends to silver partitioned by date and hour and keeps its offsets and
 dedup state in a checkpoint, so a restart resumes where it stopped and never
 writes a key twice.
 
-Watermark placement matters.  Declared after the dedup (``order="reference"``)
+Watermark placement matters.  Declared after the dedup (``order="dedup_first"``)
 the one-minute watermark changes nothing: no late row is dropped and the
 dedup state is never evicted.  Declared before it (``order="watermark_first"``)
 state older than the watermark is evicted and late rows are dropped; rows
@@ -38,17 +38,17 @@ def dedup_stream(typed: DataFrame, delay: str | None = "1 minute",
     """Stateful dedup of typed messages on ``keys`` (default event_time, symbol).
 
     The first row seen of a key is kept.  ``delay=None`` declares no
-    watermark, which gives the same rows as ``order="reference"``.  With the
+    watermark, which gives the same rows as ``order="dedup_first"``.  With the
     watermark first, rows outside years 2000-2099 are dropped before it
     unless ``reject_implausible`` is false.
     """
     keys = SILVER_KEY if keys is None else keys
     if delay is None:
         return typed.dropDuplicates(keys)
-    if order == "reference":
+    if order == "dedup_first":
         return typed.dropDuplicates(keys).withWatermark("event_time", delay)
     if order != "watermark_first":
-        raise ValueError(f"order must be 'reference' or 'watermark_first', not {order!r}")
+        raise ValueError(f"order must be 'dedup_first' or 'watermark_first', not {order!r}")
     source = typed.where(plausible_time()) if reject_implausible else typed
     return source.withWatermark("event_time", delay).dropDuplicates(keys)
 

@@ -4,7 +4,7 @@ import math
 
 from candlelake.plans import candles
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES
-from tests.oracle import duckdb_rows
+from tests.duckdb_check import duckdb_rows
 
 
 def _within_rank(values, got, p, tolerance=0.01):

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from candlelake.plans import candles, frames, gold, quality, silver, universe
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 MODULES = [silver, candles, gold, universe, frames, quality]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)

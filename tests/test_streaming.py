@@ -58,8 +58,8 @@ def _run(spark, batches, order, delay="1 minute"):
     return rows, states
 
 
-def test_reference_order_keeps_late_rows_and_all_state(spark):
-    rows, states = _run(spark, BATCHES, "reference")
+def test_dedup_first_order_keeps_late_rows_and_all_state(spark):
+    rows, states = _run(spark, BATCHES, "dedup_first")
     assert len(rows) == 6 and ("c", 1002) in rows
     assert states == [2, 3, 4, 6]
 
@@ -84,7 +84,7 @@ def test_silver_stream_restart_adds_no_rows(spark):
     ck = os.path.join(tempfile.mkdtemp(prefix="silver-ck-"), "c")
     for _ in range(2):
         stream = read_topic_stream(spark, landing, schema=spark.read.parquet(landing).schema)
-        start_silver_stream(silver_stream(stream, order="reference"), out, ck,
+        start_silver_stream(silver_stream(stream, order="dedup_first"), out, ck,
                             available_now=True).awaitTermination()
     got = spark.read.parquet(out)
     batch_keys = typed_messages(topic(spark, msgs)).select(*SILVER_KEY).distinct()
