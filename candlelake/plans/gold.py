@@ -334,14 +334,15 @@ def idempotent_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = load_targets(TableSet(tables_dir).load_runs(spark)).where(
         F.col("started_at").isNotNull()).select(
         "try_number", F.col("target_date").alias("date"), F.col("target_hour").alias("hour"))
-    # One row per distinct target hour: bounded by the hours the run log spans.
-    targeted = F.broadcast(targets.select("date", "hour").distinct())
+    # One row per target hour.  It grows with the run log, so no hint is given:
+    # adaptive execution broadcasts it when its measured size is small.
+    targeted = targets.select("date", "hour").distinct()
     # The targeted TRADE rows are built once and stored; every wave reads them.
     trade = materialize(spark, G.trade_tracks(_silver(spark, tables_dir), layout=True)
                         .join(targeted, ["date", "hour"], "left_semi"), "trade_batch")
     path = new_work_path(spark, "trade_tracks")
     for wave in (F.col("try_number") <= 1, F.col("try_number") > 1):
-        hours = F.broadcast(targets.where(wave).select("date", "hour").distinct())
+        hours = targets.where(wave).select("date", "hour").distinct()
         batch = trade.join(hours, ["date", "hour"], "left_semi")
         upsert_new_keys(spark, batch, path, GOLD_KEY)
     cols = [n for n, _, _ in GOLD_TABLES["TRADE_TRACKS"]]
@@ -370,8 +371,8 @@ def rows_missed_by_hourly_load(spark: SparkSession, tables_dir: str) -> DataFram
             .where(F.col("loaded") & F.col("started_at").isNotNull())
             .select("run_id", "started_at", F.col("target_date").alias("date"),
                     F.col("target_hour").alias("hour")))
-    # One row per successful run: bounded by the run log, so it is broadcast.
-    joined = per_hour.join(F.broadcast(runs), ["date", "hour"])
+    # One row per successful run; adaptive execution broadcasts it while it is small.
+    joined = per_hour.join(runs, ["date", "hour"])
     out = joined.groupBy("run_id", "date", "hour").agg(
         F.count(F.lit(1)).alias("silver_rows"),
         F.count_if(F.col("arrival") > F.col("started_at")).alias("arrived_after_start"))

@@ -60,7 +60,8 @@ def compact_partitions(spark: SparkSession, src: str, dst: str,
     else:
         target = F.lit(1)
     plan = stats.select(*SILVER_PARTITIONS, target.cast("int").alias("_files"))
-    salted = (source.drop("_file").join(F.broadcast(plan), SILVER_PARTITIONS)
+    # One plan row per hour; adaptive execution broadcasts it while it is small.
+    salted = (source.drop("_file").join(plan, SILVER_PARTITIONS)
               .withColumn("_salt", F.pmod(F.xxhash64(*SILVER_KEY), F.col("_files"))))
     writer = (salted.repartition(*SILVER_PARTITIONS, "_salt")
               .sortWithinPartitions("symbol", "event_time")
