@@ -42,6 +42,21 @@ def price_rejects(tickers: DataFrame) -> DataFrame:
             .select("symbol", "price", "position", "snapshot_time", "reason"))
 
 
+def top_symbols(tickers: DataFrame, n: int = 100, per: str | None = None,
+                asset: str = "USDT") -> DataFrame:
+    """The ``n`` dearest ``asset`` pairs by unit price, ties kept in list order.
+
+    ``per=None`` ranks the input as one price list; ``per`` names a column
+    (such as ``snapshot_time``) whose values are ranked separately.
+    """
+    if per is None:
+        one = tickers.withColumn("snapshot_time", F.lit(None).cast("timestamp"))
+        return ranked_per_snapshot(one, n, asset).drop("snapshot_time")
+    renamed = tickers.withColumnRenamed(per, "snapshot_time") if per != "snapshot_time" else tickers
+    ranked = ranked_per_snapshot(renamed, n, asset)
+    return ranked.withColumnRenamed("snapshot_time", per) if per != "snapshot_time" else ranked
+
+
 def ranked_per_snapshot(tickers: DataFrame, n: int = 100, asset: str = "USDT") -> DataFrame:
     """The ``n`` dearest ``asset`` pairs of every snapshot, ranked from 1.
 

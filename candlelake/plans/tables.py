@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators.dedup import dedup_snapshots
+from candlelake.plans.load import hours_predicate
 from candlelake.schemas import SILVER_COLUMNS, SILVER_KEY, SILVER_PARTITIONS
 from candlelake.sources import materialize
 
@@ -36,11 +37,13 @@ def read_evolved(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 def compact_partitions(spark: SparkSession, src: str, dst: str,
                        finished_before: str | None = None,
                        max_records_per_file: int | None = None,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet",
+                       hours: list[tuple] | None = None) -> DataFrame:
     """Rewrite finished hours of ``src`` into fewer, larger files in the separate table ``dst``.
 
     ``finished_before`` ('YYYY-MM-DD HH:MM', local) limits the rewrite to
-    hours that start before it; by default every hour is finished.  Each
+    hours that start before it, and ``hours`` to the listed (date, hour)
+    partitions; by default every hour is finished.  Each
     hour gets one file, or ``ceil(rows / max_records_per_file)`` files, never
     more than it had.  Rows are spread over an hour's files by a hash salt,
     so a very large hour is written by several tasks instead of one.
@@ -52,6 +55,8 @@ def compact_partitions(spark: SparkSession, src: str, dst: str,
         start = F.to_timestamp_ntz(F.concat_ws(" ", F.col("date").cast("string"),
                                                F.format_string("%02d:00", F.col("hour"))))
         source = source.where(start < F.lit(finished_before).cast("timestamp_ntz"))
+    if hours is not None:
+        source = source.where(hours_predicate(hours))
     stats = source.groupBy(*SILVER_PARTITIONS).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("_file").alias("files_before"))
     if max_records_per_file:

@@ -3,6 +3,7 @@
 from candlelake.sources.tables import (
     KAFKA_TOPIC_OPTIONS,
     TableSet,
+    read_bronze,
     read_frames,
     read_load_runs,
     read_ticker_table,
@@ -18,6 +19,7 @@ __all__ = [
     "TableSet",
     "new_work_path",
     "path_exists",
+    "read_bronze",
     "read_frames",
     "read_load_runs",
     "read_ticker_table",

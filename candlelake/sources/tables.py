@@ -100,6 +100,20 @@ def read_topic_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(path)
 
 
+def read_bronze(spark: SparkSession, source: str, streaming: bool = False, fmt: str = "parquet",
+                options: dict[str, str] | None = None, schema=None) -> DataFrame:
+    """The bronze topic, in batch or as a stream, reduced to the columns the lake uses.
+
+    Only the message value and its position and broker time are kept; the
+    message key is ignored.
+    """
+    if streaming:
+        topic = read_topic_stream(spark, source, fmt, options, schema)
+    else:
+        topic = read_topic(spark, source, fmt, options)
+    return topic.select(*TOPIC_COLUMNS)
+
+
 def read_ticker_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed ticker snapshots: symbol, price text, list position, snapshot time."""
     return spark.read.format(fmt).load(path).select("symbol", "price", "position", "snapshot_time")

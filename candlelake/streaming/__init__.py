@@ -2,9 +2,15 @@
 
 from candlelake.streaming.gold_upsert import merge_batch, start_gold_upsert
 from candlelake.streaming.hour_completion import hour_completion, start_hour_completion
-from candlelake.streaming.silver_stream import dedup_stream, silver_stream, start_silver_stream
+from candlelake.streaming.silver_stream import (
+    bound_lateness,
+    dedup_stream,
+    silver_stream,
+    start_silver_stream,
+)
 
 __all__ = [
+    "bound_lateness",
     "dedup_stream",
     "hour_completion",
     "merge_batch",

@@ -32,6 +32,17 @@ def plausible_time(col: str = "event_time") -> F.Column:
     return (ms >= MIN_EVENT_MS) & (ms < MAX_EVENT_MS)
 
 
+def bound_lateness(typed: DataFrame, delay: str = "1 minute",
+                   reject_implausible: bool = True) -> DataFrame:
+    """Declare the event-time watermark, after routing away implausible event times.
+
+    Placed before a stateful step, it lets Spark evict that step's state and
+    drop rows more than ``delay`` behind the newest event time seen.
+    """
+    source = typed.where(plausible_time()) if reject_implausible else typed
+    return source.withWatermark("event_time", delay)
+
+
 def dedup_stream(typed: DataFrame, delay: str | None = "1 minute",
                  order: str = "watermark_first", keys: list[str] | None = None,
                  reject_implausible: bool = True) -> DataFrame:
@@ -49,8 +60,7 @@ def dedup_stream(typed: DataFrame, delay: str | None = "1 minute",
         return typed.dropDuplicates(keys).withWatermark("event_time", delay)
     if order != "watermark_first":
         raise ValueError(f"order must be 'dedup_first' or 'watermark_first', not {order!r}")
-    source = typed.where(plausible_time()) if reject_implausible else typed
-    return source.withWatermark("event_time", delay).dropDuplicates(keys)
+    return bound_lateness(typed, delay, reject_implausible).dropDuplicates(keys)
 
 
 def silver_stream(topic_stream: DataFrame, delay: str | None = "1 minute",

@@ -67,3 +67,20 @@ def test_merge_touches_only_partitions_with_new_keys(spark, odd):
     assert merged.count() == silver_frame(topic).count()
     again = merge_new_keys(spark, path, typed_messages(late)).collect()
     assert sum(r.inserted for r in again) == 0
+
+
+def test_compaction_of_listed_hours_only(spark, odd):
+    import datetime as dt
+    src = os.path.join(tempfile.mkdtemp(prefix="small-"), "silver")
+    silver_frame(TableSet(odd).topic(spark)).repartition(4).write.partitionBy("date", "hour").parquet(src)
+    dst = os.path.join(tempfile.mkdtemp(prefix="compact-"), "silver")
+    wanted = [(dt.date(2026, 5, 10), 23), (dt.date(2026, 5, 11), 0)]
+    report = compact_partitions(spark, src, dst, hours=wanted).collect()
+    assert sorted((r.date, r.hour) for r in report) == wanted
+
+
+def test_read_bronze_keeps_value_and_position(spark, odd):
+    from candlelake.sources import read_bronze
+    df = read_bronze(spark, os.path.join(odd, "kline_records.parquet"))
+    assert df.columns == ["partition", "offset", "timestamp", "value"]
+    assert df.count() == spark.read.parquet(os.path.join(odd, "kline_records.parquet")).count()

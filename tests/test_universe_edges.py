@@ -57,3 +57,13 @@ def test_kline_frames_need_a_top_level_k(spark):
     assert kept == [1, 5]
     assert kinds == {0: "reply", 2: "wrapped", 3: "not_json", 4: "not_json", 6: "other",
                      7: "error", 8: "not_json"}
+
+
+def test_top_symbols_over_one_list_or_per_group(spark):
+    later = SNAP + dt.timedelta(minutes=5)
+    df = spark.createDataFrame([("AUSDT", "5", 0, SNAP), ("BUSDT", "7", 1, SNAP),
+                                ("CUSDT", "6", 0, later), ("DBTC", "9", 1, later)], TICKERS)
+    flat = [(r.rank, r.symbol) for r in U.top_symbols(df, n=2).orderBy("rank").collect()]
+    assert flat == [(1, "BUSDT"), (2, "CUSDT")]
+    grouped = sorted((r.snapshot_time, r.rank, r.symbol) for r in U.top_symbols(df, n=1, per="snapshot_time").collect())
+    assert grouped == [(SNAP, 1, "BUSDT"), (later, 1, "CUSDT")]
