@@ -99,15 +99,19 @@ def add_local_date_hour(typed: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     })
 
 
-def typed_messages(topic: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+def typed_messages(topic: DataFrame, tz: str = LOCAL_TZ, keep_value: bool = False) -> DataFrame:
     """Every topic message as a typed silver row plus its position and broker time.
 
     This is silver before deduplication: decode, defaults, times, casts and
-    the local date and hour, in one projection.
+    the local date and hour, in one projection.  ``keep_value`` also keeps
+    the raw message bytes as ``value``.
     """
-    decoded = decode_kline(read_values(topic))
+    values = topic.select("partition", "offset", "timestamp", "value",
+                          utf8_text(F.col("value")).alias("value_text"))
+    extra = ["value"] if keep_value else []
+    decoded = decode_kline(values, keep=POSITION + ["timestamp"] + extra)
     typed = add_local_date_hour(cast_kline_measures(kline_times(fill_kline_defaults(decoded))), tz)
-    return typed.select(*ARRIVAL, *SILVER_COLUMNS)
+    return typed.select(*ARRIVAL, *SILVER_COLUMNS, *extra)
 
 
 def typed_from_raw(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

@@ -80,25 +80,24 @@ def ohlc_violations(silver: DataFrame) -> DataFrame:
                                        "low_price", "close_price")
 
 
-def unique_values(topic: DataFrame) -> DataFrame:
-    """One row per distinct message value, the earliest-arriving copy.
-
-    A grouped min over arrival with partial aggregation: copies collapse on
-    the map side, so even a value repeated across a third of the topic sends
-    one row per map task.
-    """
-    first = F.min(F.struct("timestamp", "partition", "offset"))
-    return topic.groupBy("value").agg(first.alias("_a")).select(
-        "_a.timestamp", "_a.partition", "_a.offset", "value")
-
-
 _RT_ORDER = ["event_time", "last_trade_id", "timestamp", "partition", "offset"]
 
 
-def running_total_violations(typed: DataFrame) -> DataFrame:
-    """Snapshots whose running totals go backwards within their candle, with the first field."""
+def running_total_violations(typed: DataFrame, value_col: str | None = None) -> DataFrame:
+    """Snapshots whose running totals go backwards within their candle, with the first field.
+
+    With ``value_col`` naming the raw message, byte-identical copies count
+    once (the earliest-arriving one).  Copies decode to the same candle, so
+    the rows are shuffled once by candle and both the copy removal and the
+    ordered comparison run as windows on that partitioning.
+    """
     msgs = typed.where(F.col("symbol") != "unknown")
-    w = Window.partitionBy("symbol", "interval", "kline_start_time").orderBy(*_RT_ORDER)
+    candle = ["symbol", "interval", "kline_start_time"]
+    if value_col is not None:
+        msgs = msgs.repartition(*candle)
+        first_copy = Window.partitionBy(*candle, value_col).orderBy("timestamp", "partition", "offset")
+        msgs = msgs.withColumn("_copy", F.row_number().over(first_copy)).where(F.col("_copy") == 1)
+    w = Window.partitionBy(*candle).orderBy(*_RT_ORDER)
     prev = {c: F.lag(c).over(w) for c in
             ("number_of_trades", "base_asset_volume", "last_trade_id", "first_trade_id")}
     linked = msgs.select("partition", "offset", "symbol", "kline_start_time",

@@ -82,8 +82,8 @@ WHERE coalesce(high_price < greatest(open_price, close_price, low_price), false)
 
 def running_total_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candle snapshots whose running totals go backwards in event order."""
-    unique = Q.unique_values(TableSet(tables_dir).topic(spark))
-    return Q.running_total_violations(typed_messages(unique))
+    typed = typed_messages(TableSet(tables_dir).topic(spark), keep_value=True)
+    return Q.running_total_violations(typed, value_col="value")
 
 
 RUNNING_TOTAL_VIOLATIONS_SQL = ("WITH _uniq AS (SELECT * FROM kline_records QUALIFY row_number() OVER "

@@ -102,3 +102,20 @@ def test_orphans_by_window_equal_the_anti_join(spark, odd):
     by_window = {tuple(r) for r in G.trade_orphans_of_silver(silver).collect()}
     by_join = {tuple(r) for r in G.foreign_key_orphans(G.trade_tracks(silver), G.state_tracks(silver)).collect()}
     assert by_window == by_join and by_window
+
+
+def test_running_totals_going_backwards(spark):
+    from candlelake.operators.quality import running_total_violations
+    base = 1778414400000
+    msgs = [kline(symbol="A", E=base + 1000, n=3, v="10", L=12, f=10),
+            kline(symbol="A", E=base + 2000, n=5, v="12", L=14, f=10),
+            kline(symbol="A", E=base + 2000, n=5, v="12", L=14, f=10),   # byte-identical copy
+            kline(symbol="A", E=base + 3000, n=4, v="13", L=15, f=10),   # trades go back
+            kline(symbol="A", E=base + 4000, n=6, v="11", L=16, f=10),   # volume goes back
+            kline(symbol="A", E=base + 5000, n=7, v="14", L=15, f=10),   # last trade id goes back
+            kline(symbol="A", E=base + 6000, n=8, v="15", L=17, f=11),   # first trade id changes
+            kline(symbol="B", E=base + 1000, n=9, v="1", L=5, f=1)]
+    typed = typed_messages(topic(spark, msgs), keep_value=True)
+    got = sorted((r.offset, r.field) for r in running_total_violations(typed, value_col="value").collect())
+    assert got == [(3, "number_of_trades"), (4, "base_asset_volume"), (5, "last_trade_id"),
+                   (6, "first_trade_id")]
