@@ -1,8 +1,10 @@
 """Near-term close price forecasts per symbol from its recent one-minute candles.
 
-Each symbol's last ``lookback`` finished candles get a least-squares line of
-close price against time (``regr_slope`` / ``regr_intercept``, plain grouped
-aggregates), which is extended ``horizon`` minutes past the last candle.
+Each symbol's last ``lookback`` finished candles give a least-squares slope
+of close price against time (``regr_slope``, a plain grouped aggregate).  The
+forecast starts from the last close and moves by that slope per minute for
+``horizon`` minutes - a random walk with drift, which on minute prices
+tracks the data far better than extending the fitted line itself.
 The latest candles are taken with a per-symbol ``row_number`` limit that
 Spark applies before and after the shuffle, so no symbol sends more than
 ``lookback`` rows per task.
@@ -29,14 +31,33 @@ def linear_trend_forecast(candles_1m: DataFrame, lookback: int = 30, horizon: in
         F.max("kline_start_time").alias("last_start"),
         F.max_by("close_price", "kline_start_time").alias("last_close"),
         F.count(F.lit(1)).alias("fit_points"),
-        F.regr_slope(F.col("close_price"), minute).alias("_slope"),
-        F.regr_intercept(F.col("close_price"), minute).alias("_intercept"))
+        F.regr_slope(F.col("close_price"), minute).alias("_slope"))
     slope = F.coalesce(F.col("_slope"), F.lit(0.0))
     steps = fit.withColumn("horizon_minutes", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    at = F.unix_seconds("last_start") / F.lit(60.0) + F.col("horizon_minutes")
-    value = F.when(F.col("_slope").isNull(), F.col("last_close")).otherwise(
-        F.col("_intercept") + slope * at)
+    value = F.col("last_close") + slope * F.col("horizon_minutes")
     return steps.select(
         "symbol", "last_start", "last_close", "horizon_minutes",
         (F.col("last_start") + F.make_dt_interval(mins=F.col("horizon_minutes"))).alias("forecast_start"),
         value.alias("forecast_close"), "fit_points", slope.alias("slope_per_minute"))
+
+
+def backtest(candles_1m: DataFrame, lookback: int = 30, horizon: int = 5) -> DataFrame:
+    """Held-out accuracy of ``linear_trend_forecast`` per symbol.
+
+    Each symbol's last ``horizon`` candles are held out; the forecast is fit
+    on the ``lookback`` candles before them and scored on the held-out
+    minutes it predicts.  The baseline predicts the last training close.
+    Columns: symbol, points, model_mae, naive_mae.
+    """
+    priced = candles_1m.where(F.col("close_price").isNotNull() & ~F.isnan("close_price"))
+    w = Window.partitionBy("symbol").orderBy(F.col("kline_start_time").desc())
+    ranked = priced.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= horizon + lookback)
+    held = ranked.where(F.col("_rn") <= horizon).select(
+        "symbol", F.col("kline_start_time").alias("forecast_start"), F.col("close_price").alias("actual"))
+    train = ranked.where(F.col("_rn") > horizon).drop("_rn")
+    forecasts = linear_trend_forecast(train, lookback, horizon)
+    scored = forecasts.join(held, ["symbol", "forecast_start"])
+    return scored.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg(F.abs(F.col("forecast_close") - F.col("actual"))).alias("model_mae"),
+        F.avg(F.abs(F.col("last_close") - F.col("actual"))).alias("naive_mae"))

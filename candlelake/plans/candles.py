@@ -255,7 +255,7 @@ def approx_distinct_symbols_hour(spark: SparkSession, tables_dir: str) -> DataFr
 
 def close_price_forecast(spark: SparkSession, tables_dir: str, lookback: int = 30,
                          horizon: int = 5) -> DataFrame:
-    """Linear-trend forecasts of each symbol's next closes from its final one-minute candles."""
+    """Drift forecasts (last close plus fitted slope) of each symbol's next closes."""
     from candlelake.operators.forecast import linear_trend_forecast
     done = _candles_1m(spark, tables_dir).where(F.col("is_final"))
     return linear_trend_forecast(done, lookback, horizon)
@@ -273,3 +273,30 @@ SELECT symbol, CAST(timezone('Asia/Ho_Chi_Minh', kline_start_time) AS DATE) AS d
        CAST(greatest(60 - count(*), 0) AS BIGINT) AS missing_minutes
 FROM c1 GROUP BY ALL
 """
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, lookback: int = 30,
+                      horizon: int = 5) -> DataFrame:
+    """Held-out error of the close-price forecast against a last-close baseline, per symbol."""
+    from candlelake.operators.forecast import backtest
+    done = _candles_1m(spark, tables_dir).where(F.col("is_final"))
+    return backtest(done, lookback, horizon)
+
+
+FORECAST_BACKTEST_SQL = "WITH " + _CANDLES_CTE + """,
+_p AS (SELECT symbol, kline_start_time, close_price,
+              row_number() OVER (PARTITION BY symbol ORDER BY kline_start_time DESC) AS rn
+       FROM c1 WHERE is_final AND close_price IS NOT NULL AND NOT isnan(close_price)),
+_train AS (SELECT * FROM _p WHERE rn > 5 AND rn <= 35),
+_held AS (SELECT symbol, kline_start_time AS forecast_start, close_price AS actual FROM _p WHERE rn <= 5),
+_fit AS (SELECT symbol, max(kline_start_time) AS last_start,
+                arg_max(close_price, kline_start_time) AS last_close,
+                regr_slope(close_price, epoch(kline_start_time) / 60.0) AS slope
+         FROM _train GROUP BY symbol),
+_fc AS (SELECT symbol, last_close, last_start + h * INTERVAL 1 MINUTE AS forecast_start,
+               last_close + coalesce(slope, 0) * h AS forecast_close
+        FROM _fit, range(1, 6) t(h))
+SELECT symbol, count(*) AS points, avg(abs(forecast_close - actual)) AS model_mae,
+       avg(abs(last_close - actual)) AS naive_mae
+FROM _fc JOIN _held USING (symbol, forecast_start) GROUP BY symbol
+"""
