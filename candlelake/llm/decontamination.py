@@ -133,11 +133,11 @@ def align(passage: np.ndarray, window: np.ndarray, low: int, width: int) -> tupl
     Only alignments on the ``width`` diagonals from ``low`` on are looked at.
     """
     exact = window.tobytes().find(passage.tobytes())
-    if exact >= 0 and exact % 4 == 0:
-        return 0, exact // 4 + len(passage)
+    if exact >= 0 and exact % passage.itemsize == 0:
+        return 0, exact // passage.itemsize + len(passage)
     span = np.arange(width)
     row = np.where((low + span >= 0) & (low + span <= len(window)), 0, _FAR)
-    padded = np.concatenate((window, [0]))
+    padded = np.append(window, window.dtype.type(0))
     for i, char in enumerate(passage):
         column = low + i + span            # characters of the window used before this step
         inside = (column >= 0) & (column < len(window))

@@ -10,6 +10,7 @@ sets that share a signature are compared exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlelake.llm.components import connected_components
-from candlelake.llm.rows import append_columns, lower_ascii
+from candlelake.llm.rows import append_columns, lower_ascii, thin_out
 from candlelake.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -112,20 +113,32 @@ def signatures(features: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
+def _identity(features: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(features.tobytes()) - (1 << 63)
+
+
 def _describe(texts: list[str | None]) -> list[pa.Array]:
-    """Set size, set identity and signatures; of equal sets in a batch only the first has signatures."""
-    sizes, identities, signed, seen = [], [], [], set()
-    for text in texts:
-        features = shingles(text)
-        identity = xxhash.xxh3_64_intdigest(features.tobytes()) - (1 << 63)
-        sizes.append(len(features))
-        identities.append(identity)
-        new = len(features) > 0 and identity not in seen
-        signed.append(signatures(features).view(np.int64) if new else np.empty(0, np.int64))
-        seen.add(identity)
-    offsets = np.concatenate(([0], np.cumsum([len(s) for s in signed]))).astype(np.int32)
-    return [pa.array(sizes, pa.int64()), pa.array(identities, pa.int64()),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(signed), pa.int64()))]
+    """Each text's set size and set identity."""
+    sets = [shingles(t) for t in texts]
+    return [pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_identity(s) for s in sets], pa.int64())]
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every signature with its set's identity; a task signs equal sets once."""
+    seen = set()
+    for batch in batches:
+        signed, identities = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for text in batch.column(0):
+            features = shingles(text.as_py())
+            identity = _identity(features)
+            if len(features) and identity not in seen:
+                seen.add(identity)
+                signed.append(signatures(features).view(np.int64))
+                identities.append(np.full(len(signed[-1]), identity))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(signed)), pa.array(np.concatenate(identities))],
+            names=["signature", "set_id"])
 
 
 def _similar(docs: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -136,7 +149,7 @@ def _similar(docs: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame
     def compute(texts: list[str | None]) -> list[pa.Array]:
         return [pa.array([shingles(t).view(np.int64) for t in texts], pa.list_(pa.int64()))]
 
-    sets = append_columns(docs.join(holders, "doc"), "text",
+    sets = append_columns(thin_out(docs, holders, "doc").join(holders, "doc"), "text",
                           [T.StructField("features", T.ArrayType(T.LongType()))], compute,
                           keep=["set_id"]).dropDuplicates(["set_id"])
     shared = F.size(F.array_intersect("x.features", "y.features"))
@@ -162,14 +175,14 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     """
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     members = materialize(spark, append_columns(
-        source, "text", [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
-                         T.StructField("signatures", T.ArrayType(T.LongType()))],
+        source, "text",
+        [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())],
         _describe, keep=["doc"]), "shingle-sets")
     named = members.where("doc is not null and n_shingles > 0").select("doc", "set_id")
 
     # Every set beside the first one that has the same signature.
-    signed = members.where("doc is not null").select(
-        "set_id", F.explode("signatures").alias("signature"))
+    signed = source.where("doc is not null").select("text").mapInArrow(
+        _sign, "signature long, set_id long")
     shared = materialize(spark, signed.selectExpr(
         "signature", "set_id", "min(set_id) over (partition by signature) as first"
     ).where("first <> set_id").distinct(), "shared-signatures")

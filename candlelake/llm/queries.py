@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id, segmentation,
-                            token_counts)
+from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id, line_dedup,
+                            passage_dedup, secret_scan, segmentation, token_counts)
 from candlelake.llm.pieces import read_model
 from candlelake.llm.rows import fold_of
 from candlelake.sources.tables import TableSet
@@ -65,3 +65,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           tables.read(spark, "benchmark"), keep=["doc_id"])
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").cast("long").alias("item_id"), "leak.start", "leak.end", "leak.edits")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document; a source counts as the owner, a document as its repository."""
+    found = secret_scan.find_secrets(spark, TableSet(tables_dir).read(spark, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
+                        "spans", "n_live", "n_examples")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one already has."""
+    return line_dedup.drop_repeated_lines(spark, TableSet(tables_dir).read(spark, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of 40 words or more that documents share, small changes included."""
+    return passage_dedup.shared_passages(spark, TableSet(tables_dir).read(spark, "documents"))

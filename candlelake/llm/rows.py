@@ -61,6 +61,33 @@ def numbered(spark: SparkSession, df: DataFrame, name: str, row_col: str = "_row
     return spark.read.parquet(path)
 
 
+def content_key(id_col: Column, text_col: Column) -> Column:
+    """A number for a row that its id and text alone decide; equal rows share it."""
+    return F.xxhash64(id_col, text_col)
+
+
 def fold_of(id_col: Column, folds: int) -> Column:
     """A stable fold number for each id: the CRC-32 of its text modulo ``folds``."""
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit(""))) % F.lit(folds)
+
+
+# Bits of the map that thins out a table before a join; it takes 4 MB at most.
+_MAP_BITS = 1 << 25
+
+
+def thin_out(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``df`` without most rows whose ``key`` is not in ``wanted``, and with all that are.
+
+    A bit map of the wanted keys' hashes goes to every task, so that a join on
+    ``key`` after it moves few needless rows.  Its size is fixed; more wanted
+    keys only let more rows through.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(_MAP_BITS))
+    maps = wanted.select(slot.alias("_slot")).groupBy(
+        F.bitmap_bucket_number("_slot").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_map"))
+    at = F.bitmap_bit_position("_slot")
+    byte = F.conv(F.hex(F.substring("_map", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.withColumn("_slot", slot).withColumn("_part", F.bitmap_bucket_number("_slot"))
+            .join(F.broadcast(maps), "_part")
+            .where(F.call_function("getbit", byte, (at % 8).cast("int")) == 1).select(*df.columns))
