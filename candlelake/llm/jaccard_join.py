@@ -166,8 +166,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     Returns one row per input row: the id, ``n_shingles`` and ``component_id``,
     the smallest id that links lead to.  Ids must be whole numbers.
 
-    First each set is compared with the partner that shares most signatures
-    with it; pairs in groups that this leaves apart are all compared after.
+    First each set is compared with the most central partner that shares most
+    signatures with it; pairs in groups that this leaves apart are all compared after.
     So a large group of near copies costs a comparison or so per member, and no
     link between groups is left out.  A text without words, null or empty, is
     linked with nothing.  Repeated rows are copies of each other; a null id
@@ -180,12 +180,19 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         _describe, keep=["doc"]), "shingle-sets")
     named = members.where("doc is not null and n_shingles > 0").select("doc", "set_id")
 
-    # Every set beside the first one that has the same signature.
+    # Beside every set of a signature stands the one that shares most with the others:
+    # of edited copies, the text they were made from.
     signed = source.where("doc is not null").select("text").mapInArrow(
         _sign, "signature long, set_id long")
-    shared = materialize(spark, signed.selectExpr(
-        "signature", "set_id", "min(set_id) over (partition by signature) as first"
-    ).where("first <> set_id").distinct(), "shared-signatures")
+    met = materialize(spark, signed.selectExpr(
+        "signature", "set_id", "min(set_id) over (partition by signature) as low",
+        "max(set_id) over (partition by signature) as high", "count(*) over (partition by signature) as n"
+    ).where("low < high").select("signature", "set_id", "n").distinct(), "met-signatures")
+    weight = met.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    central = met.join(weight, "set_id").groupBy("signature").agg(
+        F.max(F.struct("weight", "set_id")).alias("most")).select("signature", F.col("most.set_id").alias("first"))
+    shared = materialize(spark, met.select("signature", "set_id").join(central, "signature")
+                         .where("first <> set_id"), "shared-signatures")
     partners = shared.groupBy("first", "set_id").agg(F.count(F.lit(1)).alias("n"))
     nearest = partners.groupBy("set_id").agg(F.max(F.struct("n", "first")).alias("best")).select(
         F.col("best.first").alias("a"), F.col("set_id").alias("b"))
