@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id, line_dedup,
-                            passage_dedup, secret_scan, segmentation, token_counts)
+from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id,
+                            language_model, line_dedup, passage_dedup, secret_scan, segmentation,
+                            token_counts)
 from candlelake.llm.pieces import read_model
 from candlelake.llm.rows import fold_of
 from candlelake.sources.tables import TableSet
@@ -82,3 +83,10 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages of 40 words or more that documents share, small changes included."""
     return passage_dedup.shared_passages(spark, TableSet(tables_dir).read(spark, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under a model learned from six sevenths of them."""
+    docs = TableSet(tables_dir).read(spark, "documents").select(
+        "doc_id", "text", (fold_of(F.col("doc_id"), 7) == 2).alias("held_out"))
+    return language_model.score_texts(spark, docs, "held_out")
