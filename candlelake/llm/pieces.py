@@ -41,13 +41,16 @@ class Vocabulary:
         self._written.update({i: bytes([b]) for b, i in self.bytes.items()})
         self._written[self.unknown_id] = "�".encode()
 
-    def segments(self, text: str | None) -> list[str]:
-        """The normalised text, cut where no piece can reach across (before each run of spaces).
+    def normalize(self, text: str | None) -> str:
+        """The text as the vocabulary sees it, with its sign for spaces."""
+        return self.processor.normalize(text or "")
+
+    def segments(self, plain: str) -> list[str]:
+        """A normalised text, cut where no piece can reach across (before each run of spaces).
 
         The best way to cut a text into pieces joins the best ways for its
         segments.  A vocabulary with pieces across words gives one segment.
         """
-        plain = self.processor.normalize(text or "")
         if self._by_words:
             return _SEGMENT.findall(plain)
         return [plain] if plain else []

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from candlelake.llm.pieces import Vocabulary, vocabulary
+from candlelake.llm.pieces import SPACE, Vocabulary, vocabulary
 from candlelake.llm.rows import append_columns
 
 # Words whose segmentation a Python process remembers; a full memory is emptied.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 _LOWEST = float("-inf")
 
 
@@ -104,15 +104,15 @@ class _Encoder(dict):
         self[word] = found = array("i", ids).tobytes(), best[-1], gap
         return found
 
-    def encode(self, text: str | None, n: int) -> tuple[np.ndarray, float, list[dict]]:
-        """Best piece ids and their score, and how the next ``n`` - 1 segmentations differ.
+    def encode(self, plain: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
+        """A normalised text's best piece ids and their score, and how the next ``n`` - 1 segmentations differ.
 
         The n-th best segmentation changes only words among the ``n`` - 1 with
         the smallest gap to their second-best way, so A* runs on those alone.
         """
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        words = self.vocab.segments(text)
+        words = self.vocab.segments(plain)
         known = [self[w] for w in words]
         ids = np.frombuffer(b"".join([k[0] for k in known]), np.int32)
         gaps = [k[2] for k in known]
@@ -161,17 +161,16 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", n: int = 3,
     def compute(texts: list[str | None]) -> list[pa.Array]:
         encoder = _encoder(model)
         vocab = encoder.vocab
-        done = [encoder.encode(t, n) for t in texts]
+        plain = [vocab.normalize(t) for t in texts]
+        done = [encoder.encode(p, n) for p in plain]
         ids = [d[0] for d in done]
         offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
         flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-        plain = [vocab.processor.normalize(t or "").replace("▁", " ").removeprefix(" ")
-                 for t in texts]
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.int32())),
                 pa.array([len(i) for i in ids], pa.int64()),
                 pa.array([d[1] for d in done], pa.float64()),
                 pa.array([d[2] for d in done], pa.list_(_WAY)),
-                pa.array([vocab.decode(i.tolist()) == p for i, p in zip(ids, plain)], pa.bool_())]
+                pa.array([vocab.decode(i.tolist()) == p.replace(SPACE, " ").removeprefix(" ") for i, p in zip(ids, plain)], pa.bool_())]
 
     return append_columns(docs, text_col, FIELDS, compute, keep)
 

@@ -50,7 +50,7 @@ class PieceCounter(dict):
     def count(self, text: str | None) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return sum(map(self.__getitem__, self.vocab.segments(text)))
+        return sum(map(self.__getitem__, self.vocab.segments(self.vocab.normalize(text))))
 
 
 @cache
