@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,9 @@ MISS_CHANCE = 1e-6
 # Features that a partition holds at most on average; more would differ too often.
 PARTITION_FEATURES = 6
 
+# Bits of a set's sketch, which hold whether an odd number of its features falls on each.
+SKETCH_BITS = 512
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,10 +121,24 @@ def _identity(features: np.ndarray) -> int:
 
 
 def _describe(texts: list[str | None]) -> list[pa.Array]:
-    """Each text's set size and set identity."""
+    """Each text's set size, set identity and sketch."""
     sets = [shingles(t) for t in texts]
+    odd = [np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets]
     return [pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_identity(s) for s in sets], pa.int64())]
+            pa.array([_identity(s) for s in sets], pa.int64()),
+            pa.array([np.packbits(o.astype(bool)).view(np.int64) for o in odd], pa.list_(pa.int64()))]
+
+
+def _can_be_similar() -> Column:
+    """False only for sets x and y that their sizes or sketches prove too different.
+
+    Sets differ in at least as many features as their sketches differ in bits.
+    """
+    bits = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i]))
+                for i in range(SKETCH_BITS // 64)), F.lit(0))
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return ((F.least(x, y) * 100 >= F.greatest(x, y) * SIMILARITY)
+            & (bits * (100 + SIMILARITY) <= (x + y) * (100 - SIMILARITY)))
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +193,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     members = materialize(spark, append_columns(
         source, "text",
-        [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())],
+        [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
+         T.StructField("sketch", T.ArrayType(T.LongType()))],
         _describe, keep=["doc"]), "shingle-sets")
     named = members.where("doc is not null and n_shingles > 0").select("doc", "set_id")
 
@@ -206,8 +224,9 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         "signature", "set_id", F.coalesce("component", "set_id").alias("group"))
     split = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")
                                             ).where("low <> high").select("signature")
-    apart = materialize(spark, placed.join(split, "signature"), "groups-apart")
-    left = (apart.alias("x").join(apart.alias("y"), "signature").where("x.group < y.group")
+    sketches = members.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    apart = materialize(spark, placed.join(split, "signature").join(sketches, "set_id"), "groups-apart")
+    left = (apart.alias("x").join(apart.alias("y"), "signature").where((F.col("x.group") < F.col("y.group")) & _can_be_similar())
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
             .distinct().join(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
                              ["a", "b"], "left_anti"))
