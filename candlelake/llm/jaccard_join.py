@@ -33,7 +33,7 @@ MISS_CHANCE = 1e-6
 PARTITION_FEATURES = 6
 
 # Bits of a set's sketch, which hold whether an odd number of its features falls on each.
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
