@@ -1,7 +1,13 @@
 """Column expressions built only from Spark's own functions, so they stay in
 whole-stage code generation and never leave the JVM."""
 
-from candlelake.functions.json import compact_json, has_top_level_key, is_json_object, json_keys
+from candlelake.functions.json import (
+    compact_json,
+    has_top_level_key,
+    is_json_object,
+    json_keys,
+    one_object,
+)
 from candlelake.functions.numbers import DECIMAL_TEXT_PATTERN, double_to_text, parse_decimal_text
 from candlelake.functions.text import utf8_text
 from candlelake.functions.times import (
@@ -24,6 +30,7 @@ __all__ = [
     "local_date",
     "local_hour",
     "local_ntz_to_instant",
+    "one_object",
     "parse_decimal_text",
     "utf8_text",
 ]

@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+
+
+# JSON as the standard has it: no single quotes.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def one_object(text: Column, schema: DataType) -> Column:
+    """The text's single JSON object as ``schema``; null for anything else.
+
+    Read as the only element of an array, so text after the object, a second
+    object and single-quoted text are no object.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
+    return F.when(F.size(found) == 1, found[0])
 
 
 def json_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object, in order; null unless the text is one object."""
-    return F.json_object_keys(text)
+    """Top-level keys of a JSON object; null unless the text is one object."""
+    return F.map_keys(one_object(text, MapType(StringType(), StringType())))
 
 
 def is_json_object(text: Column) -> Column:
@@ -27,7 +42,8 @@ def has_top_level_key(text: Column, key: str) -> Column:
 
 # A JSON string literal, or a run of white space outside one.  Replacing each
 # match by the string group keeps strings as sent and drops the white space.
-_STRING_OR_SPACE = r'("(?:[^"\\]|\\.)*")|[ \t\r\n]+'
+# The possessive repeats keep the match of a long string from nesting calls.
+_STRING_OR_SPACE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]+'
 
 
 def compact_json(text: Column) -> Column:

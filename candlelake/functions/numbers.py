@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT_PATTERN = (
     r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
 )
-_NON_FINITE_PATTERN = r"^\s*[+-]?(NaN|Infinity)\s*$"
 
 
 def parse_decimal_text(text: Column) -> Column:
@@ -29,7 +28,9 @@ def is_readable_decimal(text: Column) -> Column:
 
 def is_finite_decimal(text: Column) -> Column:
     """True when the text parses as a finite decimal number."""
-    return text.rlike(DECIMAL_TEXT_PATTERN) & ~text.rlike(_NON_FINITE_PATTERN)
+    value = parse_decimal_text(text)
+    return F.when(text.isNotNull(), F.coalesce(
+        ~F.isnan(value) & (F.abs(value) < float("inf")), F.lit(False)))
 
 
 def double_to_text(value: Column) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from candlelake import LOCAL_TZ
 from candlelake.functions import (
     epoch_ms_to_instant,
-    is_json_object,
     local_date,
     local_hour,
+    one_object,
     parse_decimal_text,
     utf8_text,
 )
@@ -50,8 +50,7 @@ def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str
     """
     keep = POSITION + ["timestamp"] if keep is None else keep
     text = F.col(text_col)
-    message = F.when(is_json_object(text),
-                     F.from_json(text, WIRE_SCHEMA).cast(RENAMED_SCHEMA))
+    message = one_object(text, WIRE_SCHEMA).cast(RENAMED_SCHEMA)
     # The parsed struct is produced by a one-element explode.  Filters on the
     # decoded fields (quality checks, hour selection) cannot be pushed below a
     # generator, so the JSON is parsed once per message instead of once per

@@ -96,9 +96,13 @@ def merge_new_keys(spark: SparkSession, silver_path: str, typed_batch: DataFrame
     same batch again inserts nothing.  Returns the inserted rows' count per
     partition.
     """
-    candidates = dedup_snapshots(typed_batch).select(*SILVER_COLUMNS)
-    existing = spark.read.format(fmt).load(silver_path).select(*SILVER_PARTITIONS, *SILVER_KEY)
-    fresh = candidates.join(existing, SILVER_PARTITIONS + SILVER_KEY, "left_anti")
+    candidates = materialize(spark, dedup_snapshots(typed_batch).select(*SILVER_COLUMNS), "merge_candidates")
+    hours = [tuple(r) for r in candidates.select(*SILVER_PARTITIONS).distinct().collect()]
+    existing = (spark.read.format(fmt).load(silver_path).where(hours_predicate(hours))
+                .select(*[F.col(c).alias(f"_{c}") for c in SILVER_KEY]))
+    # An event time out of range is null in both, and still the same key.
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SILVER_KEY]
+    fresh = candidates.join(existing, same, "left_anti")
     # The new rows are computed from the table they are appended to, so they
     # are stored in the shared folder first: a lost executor then rereads
     # them, never recomputes them from the half-written table.

@@ -9,7 +9,6 @@ from candlelake.sources.tables import (
     read_ticker_table,
     read_topic,
     read_topic_stream,
-    spread_small_input,
 )
 from candlelake.sources.workspace import materialize, new_work_path, path_exists, shared_folder
 
@@ -26,5 +25,4 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "shared_folder",
-    "spread_small_input",
 ]
