@@ -74,8 +74,9 @@ def exact_copies(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     has an id.  An empty table gives no rows; other columns are not read.
     """
     rows = recipes(spark, docs, id_col, text_col)
-    groups = rows.groupBy("recipe").agg(F.max("doc").alias("keep_id"),
-                                        F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that Spark can split the join where one text has very many copies.
+    groups = materialize(spark, rows.groupBy("recipe").agg(
+        F.max("doc").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
     return rows.join(groups, "recipe").select(
         F.col("doc").alias(id_col), "keep_id", "group_size",
         F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -58,8 +58,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     ).dropDuplicates(["key"]), "line-hashes")
     marks = lines.select("doc", "key", "lines", F.explode(F.expr(fingerprints("lines", window))).alias("at")
                          ).select("doc", "key", "at", F.expr("lines[at]").alias("mark"))
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc", "key", "at")).alias("first"),
-                                      F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that Spark can split the join where very many texts hold one line.
+    first = materialize(spark, marks.groupBy("mark").agg(
+        F.min(F.struct("doc", "key", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-lines")
     matches = (marks.join(first, "mark").where("key <> first.key or at <> first.at")
                .select("key", F.col("first.key").alias("first_key"), F.expr("at - first.at").alias("shift"))
                .distinct())

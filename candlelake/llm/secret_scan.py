@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.rows import numbered
+from candlelake.sources.workspace import materialize
 
 # Kinds of secrets in the order in which they are listed: name, pattern, the
 # group that holds the value, and the least length of that value.
@@ -83,9 +84,10 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     new = F.filter(OWNED[0], lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
     rows = stored.withColumn("base", base).withColumn("all", F.concat("base", new))
     spans = rows.where(F.size("all") > 0).select("_row", "owner", "repository", F.explode("all").alias("span"))
-    holders = (spans.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
-               .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-               .groupBy("value").agg(F.count(F.lit(1)).alias("owners")))
+    # Stored, so that Spark can split the join where very many texts hold one value.
+    holders = materialize(spark, spans.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
+                          .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+                          .groupBy("value").agg(F.count(F.lit(1)).alias("owners")), "secret-holders")
     judged = (spans.withColumn("value", F.col("span.value")).join(holders, "value")
               .withColumn("live", F.col("owners") <= MOST_OWNERS)
               .where(F.col("live") | (F.col("span.kind") < len(KINDS)))
