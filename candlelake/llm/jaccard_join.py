@@ -235,7 +235,9 @@ def similar_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc", "n_shingles", F.coalesce("component", "set_id").alias("group"))
-    lowest = placed.where("n_shingles > 0").groupBy("group").agg(F.min("doc").alias("component_id"))
+    # Stored, so that Spark can split the join where one group is very large.
+    lowest = materialize(spark, placed.where("n_shingles > 0").groupBy("group").agg(
+        F.min("doc").alias("component_id")), "lowest-ids")
     return placed.join(lowest, "group", "left").select(
         F.col("doc").alias(id_col), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"))
