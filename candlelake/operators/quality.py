@@ -162,12 +162,3 @@ def lost_closed(typed: DataFrame) -> DataFrame:
         F.min_by(F.when(closed, F.col("kline_start_time")), F.when(closed, arrival)).alias("kline_start_time"))
     return agg.where((F.col("closed_messages") > 0) & ~F.col("_first_closed")).select(
         "event_time", "symbol", "kline_start_time", "closed_messages")
-
-
-def lag_rows(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Delivery lag (broker time minus event time, ms) of messages with an event time."""
-    e = F.col("event_time_ms")
-    et = epoch_ms_to_instant(e)
-    return raw.where(e.isNotNull()).select(
-        local_date(et, tz).alias("date"), local_hour(et, tz).alias("hour"),
-        (F.unix_millis("timestamp") - e).alias("lag_ms"))

@@ -147,11 +147,3 @@ GOLD_TABLES = {
 GOLD_ORDER = ["STATE_TRACKS", "TRADE_TRACKS", "DATA_TRACKS"]
 GOLD_KEY = ["event_time", "symbol"]
 SYMBOL_MAX_CHARS = 20
-
-# Ticker snapshot and symbol universe.
-TICKER_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("price", T.StringType()),
-    T.StructField("position", T.LongType()),
-    T.StructField("snapshot_time", T.TimestampType()),
-])

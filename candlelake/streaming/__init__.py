@@ -5,6 +5,7 @@ from candlelake.streaming.hour_completion import hour_completion, start_hour_com
 from candlelake.streaming.silver_stream import (
     bound_lateness,
     dedup_stream,
+    implausible_rows,
     silver_stream,
     start_silver_stream,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "bound_lateness",
     "dedup_stream",
     "hour_completion",
+    "implausible_rows",
     "merge_batch",
     "silver_stream",
     "start_gold_upsert",

@@ -21,7 +21,10 @@ from candlelake.streaming.silver_stream import plausible_time
 
 
 def hour_completion(topic_stream: DataFrame, delay: str = "1 minute", tz: str = LOCAL_TZ) -> DataFrame:
-    """Streaming hourly windows of event time with message, closed and symbol counts."""
+    """Streaming hourly windows of event time with message, closed and symbol counts.
+
+    Messages that ``implausible_rows`` gives belong to no window.
+    """
     typed = typed_messages(topic_stream, tz).where(plausible_time())
     hours = (typed.withWatermark("event_time", delay)
              .groupBy(F.window("event_time", "1 hour").alias("w"))
@@ -38,12 +41,17 @@ def hour_completion(topic_stream: DataFrame, delay: str = "1 minute", tz: str =
 def start_hour_completion(hours: DataFrame, path: str, checkpoint: str,
                           processing_time: str | None = "10 minutes",
                           available_now: bool = False) -> StreamingQuery:
-    """Append each finalised hour, with the id and time of the batch that closed it."""
+    """Store each finalised hour, with the id and time of the batch that closed it.
+
+    The table is partitioned by ``final_batch``; a batch that runs again after a
+    failure replaces its own hours.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("final_batch", F.lit(batch_id).cast("long"))
          .withColumn("finalized_at", F.current_timestamp())
-         .write.mode("append").parquet(path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("final_batch").parquet(path))
 
     writer = hours.writeStream.outputMode("append").foreachBatch(each_batch) \
         .option("checkpointLocation", checkpoint)

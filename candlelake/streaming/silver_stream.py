@@ -10,8 +10,9 @@ Watermark placement matters.  Declared after the dedup (``order="dedup_first"``)
 the one-minute watermark changes nothing: no late row is dropped and the
 dedup state is never evicted.  Declared before it (``order="watermark_first"``)
 state older than the watermark is evicted and late rows are dropped; rows
-with implausible event times are then routed away first, because one
-far-future time would make every later row late.
+with implausible event times are left out first, because one far-future time
+would make every later row late.  ``implausible_rows`` is the stream of those
+rows; start it beside the other one, so that none is lost.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def plausible_time(col: str = "event_time") -> F.Column:
 
 def bound_lateness(typed: DataFrame, delay: str = "1 minute",
                    reject_implausible: bool = True) -> DataFrame:
-    """Declare the event-time watermark, after routing away implausible event times.
+    """Declare the event-time watermark, leaving out what ``implausible_rows`` gives.
 
     Placed before a stateful step, it lets Spark evict that step's state and
     drop rows more than ``delay`` behind the newest event time seen.
@@ -50,8 +51,8 @@ def dedup_stream(typed: DataFrame, delay: str | None = "1 minute",
 
     The first row seen of a key is kept.  ``delay=None`` declares no
     watermark, which gives the same rows as ``order="dedup_first"``.  With the
-    watermark first, rows outside years 2000-2099 are dropped before it
-    unless ``reject_implausible`` is false.
+    watermark first, rows outside years 2000-2099 are left out before it
+    (``implausible_rows`` gives them) unless ``reject_implausible`` is false.
     """
     keys = SILVER_KEY if keys is None else keys
     if delay is None:
@@ -70,6 +71,13 @@ def silver_stream(topic_stream: DataFrame, delay: str | None = "1 minute",
     return dedup_stream(typed, delay, order)
 
 
+def implausible_rows(topic_stream: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """The streaming rows that watermarked streams leave out: event times that are null
+    or outside years 2000-2099.  ``start_silver_stream`` can store them in a table of their own."""
+    typed = typed_messages(topic_stream, tz).select(*SILVER_COLUMNS)
+    return typed.where(~F.coalesce(plausible_time(), F.lit(False)))
+
+
 def start_silver_stream(silver: DataFrame, path: str, checkpoint: str,
                         processing_time: str | None = "10 minutes",
                         available_now: bool = False, fmt: str = "parquet",

@@ -21,6 +21,7 @@ from candlelake.sources import read_topic_stream
 from candlelake.streaming import (
     dedup_stream,
     hour_completion,
+    implausible_rows,
     silver_stream,
     start_hour_completion,
     start_silver_stream,
@@ -91,6 +92,35 @@ def test_silver_stream_restart_adds_no_rows(spark):
     assert got.count() == got.select(*SILVER_KEY).distinct().count() == batch_keys.count()
 
 
+def test_rows_left_out_before_the_watermark_are_kept_apart(spark):
+    good = [kline(symbol="A", E=1778414400000 + 1000 * i) for i in range(5)]
+    landing = tempfile.mkdtemp(prefix="topic-")
+    topic(spark, good + [kline(symbol="A", E=9_000_000_000_000), "not json"]).coalesce(1).write.mode(
+        "overwrite").parquet(landing)
+    counts = []
+    for build in (silver_stream, implausible_rows):
+        stream = read_topic_stream(spark, landing, schema=spark.read.parquet(landing).schema)
+        out = os.path.join(tempfile.mkdtemp(prefix="silver-"), "t")
+        start_silver_stream(build(stream), out, tempfile.mkdtemp(prefix="silver-ck-"),
+                            available_now=True).awaitTermination()
+        counts.append(spark.read.parquet(out).count())
+    assert counts == [5, 2]
+
+
+def test_silver_stream_restart_takes_up_new_files_once(spark):
+    landing = tempfile.mkdtemp(prefix="topic-")
+    out = os.path.join(tempfile.mkdtemp(prefix="silver-"), "t")
+    checkpoint = tempfile.mkdtemp(prefix="silver-ck-")
+    msgs = [kline(symbol="A", E=1778414400000 + 1000 * i) for i in range(9)]
+    for part in (msgs[:5], msgs[3:]):  # the second part repeats two keys
+        topic(spark, part).coalesce(1).write.mode("append").parquet(landing)
+        stream = read_topic_stream(spark, landing, schema=spark.read.parquet(landing).schema)
+        start_silver_stream(silver_stream(stream, order="dedup_first"), out, checkpoint,
+                            available_now=True).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == got.select(*SILVER_KEY).distinct().count() == 9
+
+
 def _land_files(folder, batches):
     """One parquet file per batch of messages, with rising modification times."""
     schema = pa.schema([("partition", pa.int32()), ("offset", pa.int64()),
