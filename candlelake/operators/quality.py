@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake import LOCAL_TZ
-from candlelake.functions import epoch_ms_to_instant, is_json_object, local_date, local_hour
+from candlelake.functions import is_json_object, local_date, local_hour
 from candlelake.functions.numbers import is_finite_decimal
 from candlelake.schemas import DECIMAL_COLUMNS, SYMBOL_MAX_CHARS
 
