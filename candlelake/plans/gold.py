@@ -24,7 +24,7 @@ from candlelake.plans.load import (
     write_gold,
 )
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES, double_text_sql, local_ntz_sql
-from candlelake.plans.silver import read_hour, read_silver, silver_frame, write_silver
+from candlelake.plans.silver import read_silver, silver_frame, write_silver
 from candlelake.schemas import GOLD_KEY, GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
 from candlelake.sources import TableSet, materialize, new_work_path, path_exists
 
@@ -147,10 +147,9 @@ CLUSTER_GOLD_FILES_SQL = DATA_TRACKS_SQL
 def load_star_hour(spark: SparkSession, tables_dir: str,
                    date: str = "2026-05-10", hour: int = 23) -> DataFrame:
     """Load one local hour of silver into the gold tables; one report row per table."""
-    silver_path = new_work_path(spark, "silver")
-    write_silver(_silver(spark, tables_dir), silver_path)
+    silver = materialize(spark, _silver_hour(spark, tables_dir, date, hour), "silver-hour")
     sink = GoldSink(new_work_path(spark, "gold"))
-    outcomes = load_star(read_hour(spark, silver_path, date, hour), sink)
+    outcomes = load_star(silver, sink)
     return outcomes_frame(spark, outcomes)
 
 
