@@ -72,7 +72,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document; a source counts as the owner, a document as its repository."""
     found = secret_scan.find_secrets(spark, TableSet(tables_dir).read(spark, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
-                        "spans", "n_live", "n_examples")
+                        "spans", "n_live", "n_examples", "holders")
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

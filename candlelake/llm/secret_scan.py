@@ -66,7 +66,8 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     ``n_hex``; ``base``, what the patterns found, as ``kind:start:end`` in code
     points by start and kind; ``spans``, the same with mixed tokens of 20
     characters or more that at most three owners hold; ``n_live`` and
-    ``n_examples``, the spans whose value at most three owners hold, and the rest.
+    ``n_examples``, the spans whose value at most three owners hold, and the rest;
+    ``holders``, for each of ``spans`` how many owners and repositories hold its value.
 
     Every row counts towards its own owner and repository.  Null owners count as
     one owner, a null text as an empty one; a text without secrets has zeros
@@ -87,14 +88,18 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", t
     # Stored, so that Spark can split the join where very many texts hold one value.
     holders = materialize(spark, spans.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
                           .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-                          .groupBy("value").agg(F.count(F.lit(1)).alias("owners")), "secret-holders")
+                          .groupBy("value").agg(F.count(F.lit(1)).alias("owners"),
+                                                F.sum("repositories").alias("repositories")), "secret-holders")
     judged = (spans.withColumn("value", F.col("span.value")).join(holders, "value")
               .withColumn("live", F.col("owners") <= MOST_OWNERS)
               .where(F.col("live") | (F.col("span.kind") < len(KINDS)))
-              .groupBy("_row").agg(F.array_sort(F.collect_list("span")).alias("judged"),
+              .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct(
+                  "span.start", "span.kind", "span.end", "owners", "repositories"))).alias("judged"),
                                    F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_examples")))
     return rows.join(judged, "_row", "left").select(
         F.col("doc").alias(id_col),
         *[F.size(kind[0]).cast("long").alias(f"n_{kind[0]}") for kind in KINDS],
         _listed(F.col("base")).alias("base"), F.coalesce(_listed(F.col("judged")), F.lit("")).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_examples", F.lit(0)).alias("n_examples"))
+        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_examples", F.lit(0)).alias("n_examples"),
+        F.coalesce(F.transform("judged", lambda s: F.struct(s["owners"], s["repositories"])),
+                   F.array().cast("array<struct<owners:long,repositories:long>>")).alias("holders"))
