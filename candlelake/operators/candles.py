@@ -71,19 +71,21 @@ def candle_gaps(candles_1m: DataFrame) -> DataFrame:
     """Missing one-minute starts between each symbol's earliest and latest candle.
 
     Each candle looks at the next one; a distance above one minute yields the
-    minutes in between, so no calendar of all minutes is ever built.
+    minutes in between, so no calendar of all minutes is ever built.  A long gap
+    is cut into days first: a far-off start makes many rows, but no long array.
     """
     w = _by_symbol_time()
     # Finished candles are unique per (symbol, interval, start), so the starts
     # of one interval need no further de-duplication.
     starts = candles_1m.select("symbol", "kline_start_time")
-    nxt = starts.withColumn("_next", F.lead("kline_start_time").over(w))
-    gaps = nxt.where(F.unix_seconds("_next") - F.unix_seconds("kline_start_time") > 60)
-    return gaps.select(
-        "symbol",
-        F.explode(F.sequence(F.col("kline_start_time") + F.expr("INTERVAL 1 MINUTE"),
-                             F.col("_next") - F.expr("INTERVAL 1 MINUTE"),
-                             F.expr("INTERVAL 1 MINUTE"))).alias("missing_start"))
+    nxt = starts.select("symbol", (F.unix_seconds("kline_start_time") + 60).alias("first"),
+                        (F.unix_seconds(F.lead("kline_start_time").over(w)) - 60).alias("last"))
+    minute, day = F.lit(60).cast("long"), F.lit(86_400).cast("long")
+    days = nxt.where(F.col("first") <= F.col("last")).select(
+        "symbol", "last", F.explode(F.sequence("first", "last", day)).alias("day"))
+    return days.select("symbol", F.explode(F.sequence(
+        "day", F.least("last", F.col("day") + day - minute), minute)).alias("minute")).select(
+        "symbol", F.timestamp_seconds("minute").alias("missing_start"))
 
 
 def hourly_rollup(candles_1m: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -103,6 +105,25 @@ def hourly_rollup(candles_1m: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     )
 
 
+def market_breadth(hourly: DataFrame, quote_asset: str = "USDT") -> DataFrame:
+    """Per local hour: how many pairs rose or fell, what was traded, and the busiest pair's share.
+
+    Only pairs quoted in one asset are counted, so that their volumes add up.
+    """
+    change = F.when(~F.isnan("close") & ~F.isnan("open"), F.signum(F.col("close") - F.col("open")))
+    pairs = hourly.where(F.col("symbol").endswith(quote_asset)).select(
+        "date", "hour", "symbol", change.alias("change"),
+        F.coalesce(F.nanvl("quote_volume", F.lit(0.0)), F.lit(0.0)).alias("volume"))
+    busiest = F.min_by(F.struct("symbol", "volume"), F.struct(0 - F.col("volume"), "symbol"))
+    return pairs.groupBy("date", "hour").agg(
+        F.count(F.lit(1)).alias("symbols"), F.count_if(F.col("change") > 0).alias("advancers"),
+        F.count_if(F.col("change") < 0).alias("decliners"), F.count_if(F.col("change") == 0).alias("unchanged"),
+        F.sum("volume").alias("quote_volume"), busiest.alias("top")).select(
+        "date", "hour", "symbols", "advancers", "decliners", "unchanged", "quote_volume",
+        F.col("top.symbol").alias("top_symbol"),
+        F.when(F.col("quote_volume") != 0, F.col("top.volume") / F.col("quote_volume")).alias("top_share"))
+
+
 def top_movers(hourly: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` symbols with the largest absolute relative change per local hour."""
     moves = hourly.where((F.col("open") > 0) & F.col("close").isNotNull()).select(

@@ -112,8 +112,11 @@ def running_total_violations(typed: DataFrame, value_col: str | None = None) ->
 
 
 def duplicate_deliveries(topic: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Messages delivered more than once, byte for byte, per local hour of first arrival."""
-    groups = (topic.where(F.col("value").isNotNull()).groupBy("value")
+    """Messages delivered more than once, byte for byte, per local hour of first arrival.
+
+    A body is known by its SHA-256 digest, so only 32 bytes of each are shuffled.
+    """
+    groups = (topic.where(F.col("value").isNotNull()).groupBy(F.unhex(F.sha2("value", 256)).alias("digest"))
               .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"))
               .where(F.col("n") > 1))
     return groups.groupBy(local_date(F.col("first"), tz).alias("date"),
@@ -147,6 +150,24 @@ def late_messages(typed: DataFrame, delay_seconds: int = 60, slice_seconds: int
                        (F.unix_seconds("high_water") - F.unix_seconds("event_time")).alias("lag_seconds"))
 
 
+def missing_trades(typed: DataFrame) -> DataFrame:
+    """Runs of consecutive trade ids that none of a symbol's one-minute messages covers.
+
+    All snapshots of a candle start at the same trade, so they are first
+    reduced to the farthest one; a symbol's ordered pass then holds a row a
+    candle, however many messages it sent.
+    """
+    first, last = F.col("first_trade_id"), F.col("last_trade_id")
+    covered = (typed.where((F.col("interval") == "1m") & (F.col("symbol") != "unknown")
+                           & (first >= 0) & (last >= first))
+               .groupBy("symbol", "first_trade_id").agg(F.max("last_trade_id").alias("last_trade_id")))
+    before = Window.partitionBy("symbol").orderBy("first_trade_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (covered.withColumn("reached", F.max("last_trade_id").over(before))
+            .where(first - F.col("reached") > 1)
+            .select("symbol", (F.col("reached") + 1).alias("from_trade_id"), (first - 1).alias("to_trade_id"),
+                    (first - F.col("reached") - 1).alias("missing_trades")))
+
+
 def lost_closed(typed: DataFrame) -> DataFrame:
     """Final snapshots that first-arrival deduplication at one-second grain discards.
 

@@ -92,6 +92,27 @@ hourly AS (
 HOURLY_OHLCV_ROLLUP_SQL = "WITH " + _HOURLY_CTE + "\nSELECT * FROM hourly\n"
 
 
+def market_breadth_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many USDT pairs rose or fell in each local hour, and the busiest pair's share."""
+    return C.market_breadth(hourly_ohlcv_rollup(spark, tables_dir))
+
+
+MARKET_BREADTH_HOUR_SQL = "WITH " + _HOURLY_CTE + """,
+_p AS (SELECT date, hour, symbol, open, close, NOT isnan(open) AND NOT isnan(close) AS priced,
+              CASE WHEN quote_volume IS NULL OR isnan(quote_volume) THEN 0 ELSE quote_volume END AS volume
+       FROM hourly WHERE ends_with(symbol, 'USDT')),
+_t AS (SELECT date, hour, symbol, volume FROM _p
+       QUALIFY row_number() OVER (PARTITION BY date, hour ORDER BY volume DESC, symbol COLLATE "binary") = 1),
+_h AS (SELECT date, hour, count(*) AS symbols, count(*) FILTER (WHERE priced AND close > open) AS advancers,
+              count(*) FILTER (WHERE priced AND close < open) AS decliners,
+              count(*) FILTER (WHERE priced AND close = open) AS unchanged, sum(volume) AS quote_volume
+       FROM _p GROUP BY date, hour)
+SELECT _h.*, _t.symbol AS top_symbol,
+       CASE WHEN quote_volume <> 0 THEN _t.volume / quote_volume END AS top_share
+FROM _h JOIN _t USING (date, hour)
+"""
+
+
 def top_movers_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten symbols with the largest absolute price change in each local hour."""
     return C.top_movers(hourly_ohlcv_rollup(spark, tables_dir), n=10)

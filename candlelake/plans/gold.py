@@ -21,10 +21,11 @@ from candlelake.plans.load import (
     load_hours,
     load_star,
     outcomes_frame,
+    window_hours,
     write_gold,
 )
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES, double_text_sql, local_ntz_sql
-from candlelake.plans.silver import read_silver, silver_frame, write_silver
+from candlelake.plans.silver import silver_frame, silver_hours
 from candlelake.schemas import GOLD_KEY, GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
 from candlelake.sources import TableSet, materialize, new_work_path, path_exists
 
@@ -34,15 +35,7 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver_hour(spark: SparkSession, tables_dir: str, date: str, hour: int) -> DataFrame:
-    """Silver rows of one local hour, computed from the topic.
-
-    The hour is a function of ``event_time``, which is part of the dedup key,
-    so filtering before deduplication gives the same rows and shuffles only
-    that hour's messages.
-    """
-    typed = typed_messages(TableSet(tables_dir).topic(spark))
-    in_hour = typed.where((F.col("date") == F.lit(date).cast("date")) & (F.col("hour") == hour))
-    return silver_rows(dedup_snapshots(in_hour))
+    return silver_hours(TableSet(tables_dir).topic(spark), [(dt.date.fromisoformat(date), hour)])
 
 
 _NTZ = local_ntz_sql
@@ -157,10 +150,9 @@ def load_hours_backfill(spark: SparkSession, tables_dir: str,
                         as_of: dt.datetime = dt.datetime(2026, 5, 11, 12, 0),
                         lookback: int = 24) -> DataFrame:
     """Load every local hour of the 24 before ``as_of``; report rows per table and hour."""
-    silver_path = new_work_path(spark, "silver")
-    write_silver(_silver(spark, tables_dir), silver_path)
-    sink = GoldSink(new_work_path(spark, "gold"))
-    return load_hours(spark, read_silver(spark, silver_path), sink, as_of, lookback)
+    window = silver_hours(TableSet(tables_dir).topic(spark), window_hours(as_of, lookback))
+    silver = materialize(spark, window, "silver-window")
+    return load_hours(spark, silver, GoldSink(new_work_path(spark, "gold")), as_of, lookback)
 
 
 def gold_hour_checks(spark: SparkSession, tables_dir: str,

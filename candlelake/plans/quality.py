@@ -141,6 +141,23 @@ FROM _hw WHERE event_time < high_water - INTERVAL 1 MINUTE
 """
 
 
+def missing_trades_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades the feed never reported: gaps in each symbol's consecutive trade ids."""
+    return Q.missing_trades(typed_messages(TableSet(tables_dir).topic(spark)))
+
+
+MISSING_TRADES_REPORT_SQL = "WITH " + TYPED_MESSAGES + """,
+_r AS (SELECT symbol, first_trade_id, max(last_trade_id) OVER (
+                PARTITION BY symbol ORDER BY first_trade_id, last_trade_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+       FROM typed WHERE "interval" = '1m' AND symbol <> 'unknown'
+         AND first_trade_id >= 0 AND last_trade_id >= first_trade_id)
+SELECT symbol, reached + 1 AS from_trade_id, first_trade_id - 1 AS to_trade_id,
+       first_trade_id - reached - 1 AS missing_trades
+FROM _r WHERE first_trade_id > reached + 1
+"""
+
+
 def lost_closed_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final snapshots that first-arrival deduplication at one-second grain throws away."""
     return Q.lost_closed(typed_messages(TableSet(tables_dir).topic(spark)))

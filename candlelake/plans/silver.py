@@ -10,12 +10,15 @@ leaves silver unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import LOCAL_TZ
 from candlelake.operators import decode as dec
 from candlelake.operators.dedup import dedup_snapshots, silver_rows
+from candlelake.plans.load import hours_predicate
 from candlelake.plans.reference_sql import SILVER_CTE, SILVER_SELECT, TYPED_MESSAGES
 from candlelake.schemas import SILVER_COLUMNS, SILVER_PARTITIONS
 from candlelake.sources import TableSet, new_work_path
@@ -26,6 +29,17 @@ def silver_frame(topic: DataFrame, keep: str = "first", tz: str = LOCAL_TZ) -> D
     return silver_rows(dedup_snapshots(dec.typed_messages(topic, tz), keep=keep))
 
 
+def silver_hours(topic: DataFrame, hours: list[tuple[dt.date, int]], tz: str = LOCAL_TZ) -> DataFrame:
+    """Silver rows of the given local hours alone.
+
+    The hour is a function of ``event_time``, which is part of the dedup key,
+    so filtering before deduplication gives the same rows and shuffles only
+    those hours' messages.
+    """
+    typed = dec.typed_messages(topic, tz)
+    return silver_rows(dedup_snapshots(typed.where(hours_predicate(hours))))
+
+
 def write_silver(silver: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write silver partitioned by local date and hour.
 
@@ -172,9 +186,9 @@ CLOSED_ONLY_SQL = "WITH " + SILVER_CTE + "\nSELECT * FROM silver WHERE is_kline_
 
 def read_silver_hour(spark: SparkSession, tables_dir: str,
                      date: str = "2026-05-11", hour: int = 0) -> DataFrame:
-    """Write silver, then read back only local hour ``hour`` of ``date``."""
+    """Write local hour ``hour`` of ``date`` to silver, then read that hour's partition back."""
     path = new_work_path(spark, "silver")
-    write_silver(silver_frame(TableSet(tables_dir).topic(spark)), path)
+    write_silver(silver_hours(TableSet(tables_dir).topic(spark), [(dt.date.fromisoformat(date), hour)]), path)
     return read_hour(spark, path, date, hour)
 
 
