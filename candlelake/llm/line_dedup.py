@@ -1,50 +1,28 @@
 """Removing runs of lines that an earlier document already has.
 
-Winnowing picks the smallest line hash of every window of lines as a
-fingerprint, so two texts that share a run as long as a window share a
-fingerprint.  Each fingerprint is joined with its first occurrence, the match
-is extended both ways, and the later run is deleted.
+Every few adjacent lines are hashed together as a fingerprint and joined with
+its first occurrence.  All fingerprints of a repeated run have occurred before,
+wherever its single lines first stood, so together they cover the run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.rows import content_key
 from candlelake.sources.workspace import materialize
 
-# Lines in a window, and so the shortest repeated run that is sure to be found and is deleted.
+# Lines in a fingerprint, and so the shortest repeated run that is deleted.
 WINDOW = 2
 
 
-def fingerprints(lines: str, window: int) -> str:
-    """SQL for the 0-based positions of the smallest hash in each window of an array of hashes."""
-    part = f"slice({lines}, i, {window})"
-    return (f"array_distinct(transform(sequence(1, greatest(1, size({lines}) - {window - 1})), "
-            f"i -> i + int(array_position({part}, array_min({part}))) - 2))")
-
-
-def equal_runs(later: np.ndarray, first: np.ndarray, shift: int, least: int) -> list[tuple[int, int]]:
-    """Where ``later`` equals ``first`` moved by ``shift`` for ``least`` lines or more, as (start, end)."""
-    low = max(0, shift)
-    high = min(len(later), len(first) + shift)
-    same = np.concatenate(([False], later[low:high] == first[low - shift:high - shift], [False]))
-    edges = np.flatnonzero(same[1:] != same[:-1]) + low
-    return [(int(s), int(e)) for s, e in zip(edges[::2], edges[1::2]) if e - s >= least]
-
-
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` without the runs of ``window`` or more lines that occurred before.
 
-    Documents are ordered by id, lines by their place; a run is compared with
-    the first occurrence of its fingerprints.  Returns the id, the text that is
-    left, ``n_lines`` and ``n_removed``.
+    Documents are ordered by id, lines by their place.  Returns the id, the text
+    that is left, ``n_lines`` and ``n_removed``.
 
     A run repeated within one text loses its later copies.  Rows that repeat an
     id and its text are one document and get the same result.  A null text
@@ -53,37 +31,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     """
     source = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn(
         "key", content_key(F.col("doc"), F.col("text")))
-    lines = materialize(spark, source.where("text is not null").select(
-        "doc", "key", F.expr("transform(split(text, '\n', -1), l -> xxhash64(l))").alias("lines")
-    ).dropDuplicates(["key"]), "line-hashes")
-    marks = lines.select("doc", "key", "lines", F.explode(F.expr(fingerprints("lines", window))).alias("at")
-                         ).select("doc", "key", "at", F.expr("lines[at]").alias("mark"))
-    # Stored, so that Spark can split the join where very many texts hold one line.
+    hashes = source.where("text is not null").dropDuplicates(["key"]).select(
+        "doc", "key", F.expr("transform(split(text, '\n', -1), l -> xxhash64(l))").alias("lines"))
+    marks = materialize(spark, hashes.where(F.size("lines") >= window).select("doc", "key", F.posexplode(F.expr(
+        f"transform(sequence(1, size(lines) - {window - 1}), i -> xxhash64(slice(lines, i, {window})))"
+    )).alias("at", "mark")), "line-marks")
+    # Stored, so that Spark can split the join where very many texts hold one run.
     first = materialize(spark, marks.groupBy("mark").agg(
-        F.min(F.struct("doc", "key", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-lines")
-    matches = (marks.join(first, "mark").where("key <> first.key or at <> first.at")
-               .select("key", F.col("first.key").alias("first_key"), F.expr("at - first.at").alias("shift"))
-               .distinct())
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, runs = [], []
-            for key, shift, later, earlier in zip(*(c.to_pylist() if i < 2 else c for i, c in
-                                                    enumerate(batch.columns))):
-                for run in equal_runs(later.values.to_numpy(), earlier.values.to_numpy(), shift, window):
-                    keys.append(key)
-                    runs.append({"start": run[0], "end": run[1]})
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.int64()),
-                 pa.array(runs, pa.struct([("start", pa.int32()), ("end", pa.int32())]))], names=["key", "run"])
-
-    repeated = (matches.join(lines.select("key", "lines"), "key")
-                .join(lines.select(F.col("key").alias("first_key"), F.col("lines").alias("first_lines")), "first_key")
-                .select("key", "shift", "lines", "first_lines")
-                .mapInArrow(extend, "key long, run struct<start:int,end:int>")
-                .groupBy("key").agg(F.collect_set("run").alias("runs")))
-    kept = F.expr("filter(split(text, '\n', -1), (l, i) -> not exists(runs, r -> r.start <= i and i < r.end))")
-    judged = source.join(repeated, "key", "left").withColumn("kept", F.when(F.col("runs").isNotNull(), kept))
+        F.min(F.struct("doc", "key", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "first-marks")
+    repeated = (marks.join(first, "mark").where("key <> first.key or at <> first.at")
+                .groupBy("key").agg(F.collect_set("at").alias("starts")))
+    # A line goes if a repeated fingerprint covers it.  The outer transform names the lines, to split a text once.
+    kept = F.expr(f"""transform(array(split(text, '\n', -1)), lines -> transform(array_except(
+        sequence(0, size(lines) - 1), flatten(transform(starts, s -> sequence(s, s + {window - 1})))),
+        i -> lines[i]))[0]""")
+    judged = source.join(repeated, "key", "left").withColumn("kept", F.when(F.col("starts").isNotNull(), kept))
     n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0))
     return judged.select(
         F.col("doc").alias(id_col),
