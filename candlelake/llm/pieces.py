@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 import sentencepiece
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # stands for a space in pieces
 # How far below the worst piece a character outside the vocabulary scores.
@@ -84,6 +90,33 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
+def learn_scores(docs: DataFrame, model: bytes, text_col: str = "text") -> bytes:
+    """The vocabulary as a unigram model: each piece's score is its log frequency in ``docs``.
+
+    The scores of a BPE vocabulary are merge ranks, which cannot be added up
+    along a text.  Its own encoding is counted over all texts, and one is added
+    to each count, so that every piece stays possible.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = vocabulary(model).processor
+        seen = np.zeros(processor.get_piece_size(), np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                seen += np.bincount(np.array(processor.encode(text.as_py()), np.int64), minlength=len(seen))
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], names=["piece", "n"])
+
+    counts = dict(map(tuple, docs.select(text_col).where(F.length(text_col) > 0).mapInArrow(
+        count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect()))
+    learned = sentencepiece_model_pb2.ModelProto.FromString(model)
+    learned.trainer_spec.model_type = learned.trainer_spec.UNIGRAM
+    scored = vocabulary(model).ids.values()
+    total = sum(counts.get(i, 0) for i in scored) + len(scored)
+    for i in scored:
+        learned.pieces[i].score = math.log((counts.get(i, 0) + 1) / total)
+    return learned.SerializeToString(deterministic=True)
+
+
 @cache
 def vocabulary(model: bytes) -> Vocabulary:
     """The vocabulary, built once in each Python process."""

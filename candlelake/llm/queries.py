@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id,
                             language_model, line_dedup, passage_dedup, secret_scan, segmentation,
                             token_counts)
-from candlelake.llm.pieces import read_model
+from candlelake.llm.pieces import learn_scores, read_model
 from candlelake.llm.rows import fold_of
 from candlelake.sources.tables import TableSet
 
@@ -44,14 +44,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's three best segmentations into vocabulary pieces, and whether it decodes."""
-    return segmentation.encode(TableSet(tables_dir).read(spark, "documents"),
-                               read_model(vocabulary_path()), keep=["doc_id"])
+    docs = TableSet(tables_dir).read(spark, "documents")
+    return segmentation.encode(docs, learn_scores(docs, read_model(vocabulary_path())), keep=["doc_id"])
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tokens every document has."""
-    return token_counts.count_tokens(TableSet(tables_dir).read(spark, "documents"),
-                                     read_model(vocabulary_path()), keep=["doc_id"])
+    docs = TableSet(tables_dir).read(spark, "documents")
+    return token_counts.count_tokens(docs, learn_scores(docs, read_model(vocabulary_path())), keep=["doc_id"])
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id, queries,
                             segmentation)
-from candlelake.llm.pieces import read_model
+from candlelake.llm.pieces import learn_scores, read_model
 from candlelake.sources.tables import TableSet
 from candlelake.sources.workspace import materialize
 
@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turn each text into vocabulary piece ids, with its next best segmentations."""
-    return segmentation.encode(docs, read_model(queries.vocabulary_path()),
+    return segmentation.encode(docs, learn_scores(docs, read_model(queries.vocabulary_path())),
                                keep=["doc_id", "lang", "source"])
 
 
