@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlelake.llm import (decontamination, exact_dedup, jaccard_join, language_id,
                             language_model, line_dedup, passage_dedup, secret_scan, segmentation,
-                            token_counts)
+                            token_counts, vector_dedup)
 from candlelake.llm.pieces import learn_scores, read_model
 from candlelake.llm.rows import fold_of
 from candlelake.sources.tables import TableSet
@@ -90,3 +90,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = TableSet(tables_dir).read(spark, "documents").select(
         "doc_id", "text", (fold_of(F.col("doc_id"), 7) == 2).alias("held_out"))
     return language_model.score_texts(spark, docs, "held_out")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's group of near copies among those with its label."""
+    return vector_dedup.near_copies(spark, TableSet(tables_dir).read(spark, "embeddings"))

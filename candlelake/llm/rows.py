@@ -71,6 +71,13 @@ def fold_of(id_col: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(id_col.cast("string"), F.lit(""))) % F.lit(folds)
 
 
+def finite_vector(vector: Column) -> Column:
+    """True for arrays with entries, none of them null or non-finite; false for all else."""
+    finite = F.forall(vector.cast("array<double>"),
+                      lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+
+
 # Bits of the map that thins out a table before a join; it takes 4 MB at most.
 _MAP_BITS = 1 << 25
 
