@@ -6,6 +6,7 @@ from candlelake.functions.json import (
     has_top_level_key,
     is_json_object,
     json_keys,
+    object_field,
     one_object,
 )
 from candlelake.functions.numbers import DECIMAL_TEXT_PATTERN, double_to_text, parse_decimal_text
@@ -30,6 +31,7 @@ __all__ = [
     "local_date",
     "local_hour",
     "local_ntz_to_instant",
+    "object_field",
     "one_object",
     "parse_decimal_text",
     "utf8_text",

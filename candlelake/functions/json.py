@@ -4,21 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 
-# JSON as the standard has it: no single quotes.
-STRICT = {"allowSingleQuotes": "false"}
+# JSON as the standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def one_object(text: Column, schema: DataType) -> Column:
     """The text's single JSON object as ``schema``; null for anything else.
 
-    Read as the only element of an array, so text after the object, a second
-    object and single-quoted text are no object.
+    ``schema`` is a map or has a text field ``s``.  The parser stops where the
+    outermost value ends, so the text is read as the first element of an array
+    whose second holds a mark made from the text, which it cannot hold itself.
+    With anything after the object, the mark is not where it belongs.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT)
-    return F.when(F.size(found) == 1, found[0])
+    mark = F.hex(F.xxhash64(text))
+    listed = F.concat(F.lit("["), text, F.lit(',{"s":"'), mark, F.lit('"}]'))
+    found = F.from_json(listed, ArrayType(schema), STRICT)
+    return F.when((F.size(found) == 2) & (found[1]["s"] == mark), found[0])
+
+
+def object_field(text: Column, key: str) -> Column:
+    """The object under a top-level key, as a map of texts; null if its value is anything else."""
+    schema = StructType([StructField("s", StringType()), StructField(key, MapType(StringType(), StringType()))])
+    return one_object(text, schema)[key]
 
 
 def json_keys(text: Column) -> Column:

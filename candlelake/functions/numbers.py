@@ -36,6 +36,16 @@ def is_finite_decimal(text: Column) -> Column:
 def double_to_text(value: Column) -> Column:
     """A double as the shortest decimal text that reads back as the same value.
 
-    Zero becomes '0.0' and null stays null.
+    Zero becomes '0.0' and null stays null.  Java writes some values with digits
+    they do not need (2e23 as 1.9999999999999998E23), so long texts are tried
+    with 15 to 17 digits first.
     """
-    return F.when(value == 0, F.lit("0.0")).otherwise(value.cast("string"))
+    text = value.cast("string")
+    shorter = []
+    for digits in (14, 15, 16):
+        tried = F.format_string(f"%.{digits}e", value)
+        exponent = F.regexp_replace(tried, r"^(-?\d\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
+        shorter.append(F.when(tried.try_cast("double") == value, exponent))
+    long_exponent = text.rlike(r"^-?\d\.\d{14,}E")
+    return (F.when(value == 0, F.lit("0.0"))
+            .when(long_exponent, F.coalesce(*shorter, text)).otherwise(text))

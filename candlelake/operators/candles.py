@@ -110,7 +110,9 @@ def market_breadth(hourly: DataFrame, quote_asset: str = "USDT") -> DataFrame:
 
     Only pairs quoted in one asset are counted, so that their volumes add up.
     """
-    change = F.when(~F.isnan("close") & ~F.isnan("open"), F.signum(F.col("close") - F.col("open")))
+    # Compared, not subtracted: two infinite prices are equal.
+    change = F.when(~F.isnan("close") & ~F.isnan("open"), F.when(F.col("close") > F.col("open"), 1).when(
+        F.col("close") < F.col("open"), -1).when(F.col("close") == F.col("open"), 0))
     pairs = hourly.where(F.col("symbol").endswith(quote_asset)).select(
         "date", "hour", "symbol", change.alias("change"),
         F.coalesce(F.nanvl("quote_volume", F.lit(0.0)), F.lit(0.0)).alias("volume"))

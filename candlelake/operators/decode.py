@@ -22,12 +22,14 @@ from candlelake.functions import (
 from candlelake.schemas import (
     DECIMAL_COLUMNS,
     DECODED_COLUMNS,
+    DECODED_FIELDS,
     ENVELOPE_FIELDS,
     EPOCH_COLUMNS,
     FIELD_DEFAULTS,
     KLINE_FIELDS,
     RENAMED_SCHEMA,
     SILVER_COLUMNS,
+    WIRE_PATHS,
     WIRE_SCHEMA,
 )
 
@@ -41,12 +43,32 @@ def read_values(topic: DataFrame) -> DataFrame:
                         utf8_text(F.col("value")).alias("value_text"))
 
 
-def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str] | None = None) -> DataFrame:
+# A text field whose value begins neither like a string nor like null, or something that looks like one.
+_UNQUOTED = r'"[esiochlvqVQB]"\s*:\s*[^"n\s]'
+_TEXT_PATHS = {name: path for (name, kind), path in zip(DECODED_FIELDS, WIRE_PATHS) if kind in ("text", "decimal")}
+
+
+def mistyped_texts(text: F.Column) -> F.Column:
+    """Names of the text fields whose JSON value is a number, a truth value, a list or an object.
+
+    Null for messages without any, which is told without parsing them.
+    """
+    message = F.try_parse_json(text)
+    names = [F.when(F.schema_of_variant(F.try_variant_get(message, path, "variant")).isin("STRING", "VOID"),
+                    F.lit(None)).when(F.try_variant_get(message, path, "variant").isNotNull(), F.lit(name))
+             for name, path in _TEXT_PATHS.items()]
+    return F.when(text.rlike(_UNQUOTED), F.array_compact(F.array(*names)))
+
+
+def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str] | None = None,
+                 quoted_texts: bool = False) -> DataFrame:
     """Parse each message into its 20 named fields, keeping wire types.
 
     Keys are matched case-sensitively.  Text that is not one JSON object gives
     all fields null, ``"k": null`` nulls the 17 candle fields, and a field of
-    the wrong JSON type is null.  Decimal fields stay text as sent.
+    the wrong JSON type is null.  Decimal fields stay text as sent, also when
+    sent as JSON numbers; with ``quoted_texts``, text fields not sent as JSON
+    strings are null instead.
     """
     keep = POSITION + ["timestamp"] if keep is None else keep
     text = F.col(text_col)
@@ -55,12 +77,18 @@ def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str
     # decoded fields (quality checks, hour selection) cannot be pushed below a
     # generator, so the JSON is parsed once per message instead of once per
     # field reference in every pushed-down predicate.
-    parsed = values.select(*keep, F.explode(F.array(message)).alias("_m"))
-    return parsed.select(
-        *keep,
-        *[F.col(f"_m.{name}").alias(name) for name, _ in ENVELOPE_FIELDS],
-        *[F.col(f"_m.kline.{name}").alias(name) for name, _ in KLINE_FIELDS],
-    )
+    wrong = mistyped_texts(text) if quoted_texts else F.lit(None).cast("array<string>")
+    parsed = values.select(*keep, F.explode(F.array(F.struct(
+        message.alias("message"), wrong.alias("wrong")))).alias("_m"))
+
+    def field(path: str, name: str) -> F.Column:
+        value = F.col(f"_m.message.{path}{name}")
+        if quoted_texts and name in _TEXT_PATHS:
+            value = F.when(~F.coalesce(F.array_contains("_m.wrong", name), F.lit(False)), value)
+        return value.alias(name)
+
+    return parsed.select(*keep, *[field("", name) for name, _ in ENVELOPE_FIELDS],
+                         *[field("kline.", name) for name, _ in KLINE_FIELDS])
 
 
 def fill_kline_defaults(decoded: DataFrame) -> DataFrame:
@@ -108,7 +136,7 @@ def typed_messages(topic: DataFrame, tz: str = LOCAL_TZ, keep_value: bool = Fals
     values = topic.select("partition", "offset", "timestamp", "value",
                           utf8_text(F.col("value")).alias("value_text"))
     extra = ["value"] if keep_value else []
-    decoded = decode_kline(values, keep=POSITION + ["timestamp"] + extra)
+    decoded = decode_kline(values, keep=POSITION + ["timestamp"] + extra, quoted_texts=True)
     typed = add_local_date_hour(cast_kline_measures(kline_times(fill_kline_defaults(decoded))), tz)
     return typed.select(*ARRIVAL, *SILVER_COLUMNS, *extra)
 

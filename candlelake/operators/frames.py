@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions import compact_json, has_top_level_key, is_json_object
+from candlelake.functions import compact_json, has_top_level_key, is_json_object, object_field
 
 
 def kline_frames(frames: DataFrame) -> DataFrame:
@@ -21,11 +21,10 @@ def kline_frames(frames: DataFrame) -> DataFrame:
 
 def frame_kind(payload: F.Column) -> F.Column:
     """Why a frame is not forwarded: not_json, reply, error, wrapped or other."""
-    data = F.get_json_object(payload, "$.data")
     return (F.when(~is_json_object(payload), F.lit("not_json"))
             .when(has_top_level_key(payload, "result"), F.lit("reply"))
             .when(has_top_level_key(payload, "error"), F.lit("error"))
-            .when(has_top_level_key(data, "k"), F.lit("wrapped"))
+            .when(F.map_contains_key(object_field(payload, "data"), F.lit("k")), F.lit("wrapped"))
             .otherwise(F.lit("other")))
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candlelake import LOCAL_TZ
-from candlelake.functions import is_json_object, local_date, local_hour
+from candlelake.functions import local_date, local_hour, one_object
 from candlelake.functions.numbers import is_finite_decimal
 from candlelake.schemas import DECIMAL_COLUMNS, SYMBOL_MAX_CHARS
 
@@ -21,14 +22,19 @@ MIN_EVENT_MS = 946684800000
 MAX_EVENT_MS = 4102444800000
 
 
+# Enough of a message to tell whether it holds a candle object.
+_ENVELOPE = T.StructType([T.StructField("s", T.StringType()),
+                          T.StructField("k", T.MapType(T.StringType(), T.StringType()))])
+
+
 def quarantine_reason(raw: DataFrame) -> F.Column:
     """First reason a decoded message cannot become a trustworthy silver row, or null."""
     e = F.col("event_time_ms")
     bad_number = F.lit(False)
     for c in DECIMAL_COLUMNS:
         bad_number = bad_number | (F.col(c).isNotNull() & ~is_finite_decimal(F.col(c)))
-    return (F.when(~is_json_object(F.col("value_text")), F.lit("not_json"))
-            .when(F.col("_kline_absent"), F.lit("no_kline"))
+    return (F.when(F.col("_envelope").isNull(), F.lit("not_json"))
+            .when(F.col("_envelope.k").isNull(), F.lit("no_kline"))
             .when(e.isNull() | (e < MIN_EVENT_MS) | (e >= MAX_EVENT_MS), F.lit("bad_time"))
             .when(F.col("symbol").isNull(), F.lit("no_symbol"))
             .when(bad_number, F.lit("bad_number"))
@@ -37,9 +43,10 @@ def quarantine_reason(raw: DataFrame) -> F.Column:
 
 def with_quarantine_reason(raw: DataFrame) -> DataFrame:
     """Decoded messages with a ``reason`` column (null for messages that pass)."""
-    absent = F.get_json_object(F.col("value_text"), "$.k").isNull()
-    flagged = raw.withColumn("_kline_absent", absent)
-    return flagged.withColumn("reason", quarantine_reason(flagged)).drop("_kline_absent")
+    # Behind an explode, so that filters on the reason do not parse the text again.
+    envelope = one_object(F.col("value_text"), _ENVELOPE)
+    flagged = raw.select("*", F.explode(F.array(envelope)).alias("_envelope"))
+    return flagged.withColumn("reason", quarantine_reason(flagged)).drop("_envelope")
 
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,12 +15,14 @@ from candlelake.operators.decode import typed_messages
 from candlelake.operators.dedup import dedup_snapshots, silver_rows
 from candlelake.operators.schedule import attempts_per_hour, load_targets
 from candlelake.plans.load import (
+    REJECTS_TABLE,
     GoldSink,
     cluster_by_symbol_time,
     hours_predicate,
     load_hours,
     load_star,
     outcomes_frame,
+    table_schema,
     window_hours,
     write_gold,
 )
@@ -74,13 +76,13 @@ DATA_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{_DATA_SQL} FROM silver WHERE is_kl
 
 
 def conform_gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold rows the warehouse DDL would refuse, per table, with the first reason.
+    """Load all gold rows; return those that the warehouse DDL refuses, per table, with the first reason.
 
-    One pass over silver: each silver row fans out into its gold rows, whose
-    keys alone decide the reason.
+    Accepted rows are in the three tables, refused ones in the rejects table, which is read back.
     """
-    rows = G.gold_key_rows(_silver(spark, tables_dir)).withColumn("reason", G.row_reject_reason())
-    return rows.where(F.col("reason").isNotNull()).select("table_name", "event_time", "symbol", "reason")
+    sink = GoldSink(new_work_path(spark, "gold"))
+    load_star(materialize(spark, _silver(spark, tables_dir), "silver"), sink)
+    return sink.read(spark, REJECTS_TABLE).select("table_name", "event_time", "symbol", "reason")
 
 
 _REASON_SQL = ("CASE WHEN event_time IS NULL OR symbol IS NULL THEN 'null_key' "
@@ -336,8 +338,11 @@ def idempotent_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         hours = targets.where(wave).select("date", "hour").distinct()
         batch = trade.join(hours, ["date", "hour"], "left_semi")
         upsert_new_keys(spark, batch, path, GOLD_KEY)
+    schema = table_schema("TRADE_TRACKS")
     cols = [n for n, _, _ in GOLD_TABLES["TRADE_TRACKS"]]
-    return spark.read.parquet(path).select(*cols)
+    if not path_exists(spark, path):  # no run was ever started
+        return spark.createDataFrame([], schema).select(*cols)
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 IDEMPOTENT_GOLD_APPEND_SQL = "WITH " + SILVER_CTE + "," + _TARGETS_CTE + f""",

@@ -186,9 +186,9 @@ CLOSED_ONLY_SQL = "WITH " + SILVER_CTE + "\nSELECT * FROM silver WHERE is_kline_
 
 def read_silver_hour(spark: SparkSession, tables_dir: str,
                      date: str = "2026-05-11", hour: int = 0) -> DataFrame:
-    """Write local hour ``hour`` of ``date`` to silver, then read that hour's partition back."""
+    """Write silver, then read back only the partition of local hour ``hour`` of ``date``."""
     path = new_work_path(spark, "silver")
-    write_silver(silver_hours(TableSet(tables_dir).topic(spark), [(dt.date.fromisoformat(date), hour)]), path)
+    write_silver(silver_frame(TableSet(tables_dir).topic(spark)), path)
     return read_hour(spark, path, date, hour)
 
 

@@ -39,51 +39,58 @@ def compact_partitions(spark: SparkSession, src: str, dst: str,
                        max_records_per_file: int | None = None,
                        fmt: str = "parquet",
                        hours: list[tuple] | None = None) -> DataFrame:
-    """Rewrite finished hours of ``src`` into fewer, larger files in the separate table ``dst``.
-
-    ``finished_before`` ('YYYY-MM-DD HH:MM', local) limits the rewrite to
-    hours that start before it, and ``hours`` to the listed (date, hour)
-    partitions; by default every hour is finished.  Each
-    hour gets one file, or ``ceil(rows / max_records_per_file)`` files, never
-    more than it had.  Rows are spread over an hour's files by a hash salt,
-    so a very large hour is written by several tasks instead of one.
-    Raises when a rewritten hour's row count differs from its source.
-    Returns the per-hour report: date, hour, rows, files_before, files_after.
+    """Copy ``src`` to the separate table ``dst``, its finished hours in fewer, larger files.
+
+    An hour is finished when it ends at or before ``finished_before``
+    ('YYYY-MM-DD HH:MM', local); by default every hour is.  ``hours`` limits
+    the copy to the listed (date, hour) partitions.  A finished hour gets one
+    file; only if that would exceed ``max_records_per_file`` is it split, by a
+    hash of its keys, so that several tasks write a very large hour.
+    Unfinished hours keep as many files as they had.
+    Raises when an hour's row count differs from its source.  Returns a row per
+    hour: date, hour, rows, finished, files_before, files_after.
     """
     source = spark.read.format(fmt).load(src).withColumn("_file", F.input_file_name())
+    if hours is not None:
+        source = source.where(hours_predicate(hours))
+    finished = F.lit(True)
     if finished_before is not None:
         start = F.to_timestamp_ntz(F.concat_ws(" ", F.col("date").cast("string"),
                                                F.format_string("%02d:00", F.col("hour"))))
-        source = source.where(start < F.lit(finished_before).cast("timestamp_ntz"))
-    if hours is not None:
-        source = source.where(hours_predicate(hours))
+        finished = start + F.expr("INTERVAL 1 HOUR") <= F.lit(finished_before).cast("timestamp_ntz")
+        finished = F.coalesce(finished, F.lit(False))
     stats = source.groupBy(*SILVER_PARTITIONS).agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("_file").alias("files_before"))
-    if max_records_per_file:
-        wanted = F.ceil(F.col("rows") / F.lit(max_records_per_file))
-        target = F.least(F.col("files_before"), F.greatest(wanted, F.lit(1)))
-    else:
-        target = F.lit(1)
-    plan = stats.select(*SILVER_PARTITIONS, target.cast("int").alias("_files"))
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("_file").alias("files_before")).withColumn(
+        "finished", finished)
+    files = F.ceil(F.col("rows") / F.lit(max_records_per_file)) if max_records_per_file else F.lit(1)
     # One plan row per hour; adaptive execution broadcasts it while it is small.
-    salted = (source.drop("_file").join(plan, SILVER_PARTITIONS)
-              .withColumn("_salt", F.pmod(F.xxhash64(*SILVER_KEY), F.col("_files"))))
-    writer = (salted.repartition(*SILVER_PARTITIONS, "_salt")
-              .sortWithinPartitions("symbol", "event_time")
-              .drop("_salt", "_files")
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*SILVER_PARTITIONS).format(fmt))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.save(dst)
+    # An hour without event time has a null date and hour.
+    plan = stats.select(*[F.col(c).alias(f"_{c}") for c in SILVER_PARTITIONS], "finished", files.alias("_files"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SILVER_PARTITIONS]
+    planned = source.join(plan, same)
+    compacted = (planned.where("finished")
+                 .withColumn("_part", F.pmod(F.xxhash64(*SILVER_KEY), F.col("_files")))
+                 .repartition(*SILVER_PARTITIONS, "_part")
+                 .sortWithinPartitions(*SILVER_PARTITIONS, "symbol", "event_time"))
+    # One task for each file of the few hours that are still being written.
+    current = sorted(r[0] for r in planned.where("not finished").select("_file").distinct().collect())
+    carried = (planned.join(spark.createDataFrame(list(enumerate(current)), "_number int, _file string"), "_file")
+               .repartitionById(max(1, len(current)), F.col("_number")))
+    for rows in (compacted, carried) if current else (compacted,):
+        writer = (rows.select(*[c for c in source.columns if c != "_file"])
+                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy(*SILVER_PARTITIONS).format(fmt))
+        if max_records_per_file and rows is compacted:
+            writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+        writer.save(dst)
     after = (spark.read.format(fmt).load(dst).withColumn("_file", F.input_file_name())
-             .groupBy(*SILVER_PARTITIONS).agg(F.count(F.lit(1)).alias("rows_after"),
-                                                F.countDistinct("_file").alias("files_after")))
-    report = stats.join(after, SILVER_PARTITIONS, "left")
+             .groupBy(*[F.col(c).alias(f"_{c}") for c in SILVER_PARTITIONS]).agg(
+                 F.count(F.lit(1)).alias("rows_after"), F.countDistinct("_file").alias("files_after")))
+    report = stats.join(after, same, "left")
     bad = report.where(F.coalesce(F.col("rows_after"), F.lit(0)) != F.col("rows")).limit(1).collect()
     if bad:
         raise RuntimeError(f"compaction changed the row count of partition {bad[0].asDict()}")
-    return report.select(*SILVER_PARTITIONS, "rows", "files_before", "files_after")
+    return report.select(*SILVER_PARTITIONS, "rows", "finished", "files_before", "files_after")
 
 
 def merge_new_keys(spark: SparkSession, silver_path: str, typed_batch: DataFrame,

@@ -36,6 +36,10 @@ WIRE_SCHEMA = T.StructType([
     ])),
 ])
 
+# Where each field stands in a message, in wire order.
+WIRE_PATHS = [f"$.{f.name}" for f in WIRE_SCHEMA.fields if f.name != "k"] + [
+    f"$.k.{f.name}" for f in WIRE_SCHEMA["k"].dataType.fields]
+
 # (decoded column, wire type kind) in wire order.  Kinds:
 #   text     - free text, default 'unknown'
 #   epoch_ms - epoch milliseconds, default 0, becomes a timestamp in silver

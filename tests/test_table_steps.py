@@ -37,14 +37,21 @@ def test_data_files_sorted_by_symbol_then_time(spark, odd):
         assert keys == sorted(keys), f
 
 
-def test_compaction_rewrites_only_finished_hours(spark, odd):
+def test_compaction_carries_unfinished_hours_over(spark, odd):
     src = os.path.join(tempfile.mkdtemp(prefix="small-"), "silver")
     silver_frame(TableSet(odd).topic(spark)).repartition(6).write.partitionBy("date", "hour").parquet(src)
     dst = os.path.join(tempfile.mkdtemp(prefix="compact-"), "silver")
-    report = compact_partitions(spark, src, dst, finished_before="2026-05-11 00:00").collect()
-    assert report and all((r.date.isoformat(), r.hour) < ("2026-05-11", 0) for r in report)
-    written = spark.read.parquet(dst).select("date", "hour").distinct().collect()
-    assert {(r.date, r.hour) for r in written} == {(r.date, r.hour) for r in report}
+    # Half past midnight: the hour that began at 00:00 has not ended.
+    report = compact_partitions(spark, src, dst, finished_before="2026-05-11 00:30", max_records_per_file=7).collect()
+    assert all(r.finished == ((r.date.isoformat(), r.hour) < ("2026-05-11", 0)) for r in report)
+    assert all(r.files_after == r.files_before for r in report if not r.finished)
+    assert all(r.files_after == 1 for r in report if r.finished and r.rows <= 7)
+    assert {r.finished for r in report} == {True, False}
+    columns = spark.read.parquet(src).columns
+    before, after = (spark.read.parquet(p).select(*columns) for p in (src, dst))
+    assert before.exceptAll(after).count() == after.exceptAll(before).count() == 0
+    finished = spark.read.parquet(dst).where("date < '2026-05-11'")
+    assert max(r["count"] for r in finished.groupBy(F.input_file_name()).count().collect()) <= 7
 
 
 def test_merge_touches_only_partitions_with_new_keys(spark, odd):
