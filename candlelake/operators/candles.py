@@ -67,6 +67,20 @@ def _by_symbol_time() -> Window:
     return Window.partitionBy("symbol").orderBy(F.unix_seconds("kline_start_time"))
 
 
+def feed_closes(candles: DataFrame) -> DataFrame:
+    """Finished one-minute closes that can be compared with a price, one per name and start.
+
+    ``name`` is the lower-cased symbol; of symbols that differ only by case the
+    smallest gives the close.  ``known_from`` is when the minute was over.
+    """
+    good = one_minute(candles).where(
+        F.col("is_final") & (F.col("close_price") > 0) & (F.col("close_price") < float("inf")))
+    start = F.col("kline_start_time")
+    return good.groupBy(F.lower("symbol").alias("name"), start).agg(
+        F.min_by("close_price", "symbol").alias("close_price")).select(
+        "name", start, "close_price", (start + F.expr("INTERVAL 1 MINUTE")).alias("known_from"))
+
+
 def candle_gaps(candles_1m: DataFrame) -> DataFrame:
     """Missing one-minute starts between each symbol's earliest and latest candle.
 
@@ -156,22 +170,53 @@ def moving_average(candles_1m: DataFrame, minutes: int = 20) -> DataFrame:
         F.count("close_price").over(w).alias("points"))
 
 
-def rolling_volatility(candles_1m: DataFrame, minutes: int = 60) -> DataFrame:
-    """Sample standard deviation of one-minute log returns over a trailing window."""
+def minute_returns(candles_1m: DataFrame) -> DataFrame:
+    """Each priced candle's log return since the candle of the minute before; null where that is missing."""
     priced = candles_1m.where(F.col("close_price") > 0).select(
         "symbol", "kline_start_time", "close_price")
     w = _by_symbol_time()
     prev_start = F.lag("kline_start_time").over(w)
     prev_close = F.lag("close_price").over(w)
-    with_ret = priced.select(
+    return priced.select(
         "symbol", "kline_start_time",
         F.when(F.unix_seconds("kline_start_time") - F.unix_seconds(prev_start) == 60,
-               F.log(F.col("close_price") / prev_close)).alias("_ret"))
+               F.log(F.col("close_price") / prev_close)).alias("return"))
+
+
+def rolling_volatility(candles_1m: DataFrame, minutes: int = 60) -> DataFrame:
+    """Sample standard deviation of one-minute log returns over a trailing window."""
     wr = _by_symbol_time().rangeBetween(-(minutes * 60 - 1), 0)
-    return with_ret.select(
+    return minute_returns(candles_1m).select(
         "symbol", "kline_start_time",
-        F.stddev_samp("_ret").over(wr).alias(f"vol_{minutes}"),
-        F.count("_ret").over(wr).alias("returns"))
+        F.stddev_samp("return").over(wr).alias(f"vol_{minutes}"),
+        F.count("return").over(wr).alias("returns"))
+
+
+# Returns closer together than this differ by rounding alone; a price's unit must not decide.
+SAME_RETURN = 1e-13
+
+
+def return_correlation(candles: DataFrame, least_minutes: int = 10) -> DataFrame:
+    """Pearson correlation of the one-minute returns of every two symbols that share enough minutes.
+
+    A minute meets itself once per pair of symbols, so this is for a chosen set
+    of symbols, such as a universe.  Pairs are summed up where they meet, as means
+    and co-moments that merge without losing digits; only one row per pair and
+    task is shuffled.  Null where either symbol's returns are all equal.
+    """
+    finite = one_minute(candles).where(F.col("close_price") < float("inf"))  # NaN is above it
+    returns = minute_returns(finite).where(F.col("return").isNotNull())
+    a, b = returns.alias("a"), returns.alias("b")
+    x, y = F.col("a.return"), F.col("b.return")
+    pairs = a.join(b, "kline_start_time").where(F.col("a.symbol") < F.col("b.symbol")).groupBy(
+        F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b")).agg(
+        F.count(F.lit(1)).alias("minutes"), F.covar_pop(x, y).alias("together"),
+        F.stddev_pop(x).alias("alone_a"), F.stddev_pop(y).alias("alone_b"),
+        F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)).alias("spread"))
+    correlation = F.when(F.col("spread") > SAME_RETURN,
+                         F.col("together") / (F.col("alone_a") * F.col("alone_b")))
+    return pairs.where(F.col("minutes") >= least_minutes).select(
+        "symbol_a", "symbol_b", "minutes", correlation.alias("correlation"))
 
 
 def taker_buy_ratio(snapshots_1m: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

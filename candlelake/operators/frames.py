@@ -34,10 +34,10 @@ def quarantined_frames(frames: DataFrame) -> DataFrame:
     return dropped.select("frame_id", "connection_id", frame_kind(F.col("payload")).alias("kind"))
 
 
-def bronze_values(frames: DataFrame) -> DataFrame:
+def bronze_values(frames: DataFrame, keep: tuple[str, ...] = ("frame_id",)) -> DataFrame:
     """Forwarded frames as compact UTF-8 JSON message values, without a message key."""
     return kline_frames(frames).select(
-        "frame_id", compact_json(F.col("payload")).cast("binary").alias("value"))
+        *keep, compact_json(F.col("payload")).cast("binary").alias("value"))
 
 
 def publish(values: DataFrame, sink: str, fmt: str = "parquet",

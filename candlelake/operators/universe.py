@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlelake.operators.asof import in_force, latest_before
+
 _FINITE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -151,3 +153,29 @@ def universe_without_feed(typed: DataFrame, universe: DataFrame, interval: str =
         F.lower("symbol").alias("symbol")).distinct()
     return universe.join(seen, "symbol", "left_anti").select("symbol", "rank")
 
+
+def in_valid_universe(messages: DataFrame, tickers: DataFrame, at: str = "timestamp", n: int = 100,
+                      asset: str = "USDT") -> DataFrame:
+    """Messages whose symbol belonged to the universe in force at their time, with snapshot and rank.
+
+    In force is the latest snapshot at or before ``at``, also one without any
+    qualifying pair.  Symbols are compared lower-cased; of several that match,
+    the best rank counts.
+    """
+    ranked = ranked_per_snapshot(tickers, n, asset).groupBy("snapshot_time", F.lower("symbol").alias("_name")).agg(
+        F.min("rank").alias("rank"))
+    placed = in_force(messages.withColumn("_name", F.lower("symbol")), tickers, at, "snapshot_time")
+    return placed.join(ranked, ["snapshot_time", "_name"]).drop("_name")
+
+
+def price_gaps(prices: DataFrame, closes: DataFrame) -> DataFrame:
+    """Ticker prices beside the newest of ``feed_closes`` known at their time, however old.
+
+    Null where the feed had no finished close of the symbol yet.
+    """
+    events = prices.select("symbol", "snapshot_time", "price", F.lower("symbol").alias("name"))
+    close = F.col("latest.close_price")
+    age = F.floor((F.unix_micros("snapshot_time") - F.unix_micros("latest.known_from")) / 1_000_000)
+    return latest_before(events, closes, "name", "snapshot_time", "known_from").select(
+        "symbol", "snapshot_time", "price", "latest.kline_start_time", "latest.close_price",
+        age.cast("long").alias("age_seconds"), ((F.col("price") - close) / close).alias("gap"))

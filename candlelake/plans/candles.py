@@ -24,7 +24,7 @@ def _candles_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Finished candles in DuckDB: rank a candle's messages so the earliest closed
 # one comes first, else the most advanced one.
-_CANDLES_CTE = TYPED_MESSAGES + """,
+CANDLES_CTE = TYPED_MESSAGES + """,
 _ranked AS (
   SELECT *,
     row_number() OVER (PARTITION BY symbol, "interval", kline_start_time
@@ -53,7 +53,7 @@ def final_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.final_candles(_typed(spark, tables_dir))
 
 
-FINAL_CANDLES_SQL = "WITH " + _CANDLES_CTE + """
+FINAL_CANDLES_SQL = "WITH " + CANDLES_CTE + """
 SELECT symbol, "interval", kline_start_time, open_price, high_price, low_price, close_price,
        base_asset_volume, quote_asset_volume, number_of_trades, is_final, snapshots
 FROM candles
@@ -65,7 +65,7 @@ def candle_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.candle_gaps(_candles_1m(spark, tables_dir))
 
 
-CANDLE_GAP_REPORT_SQL = "WITH " + _CANDLES_CTE + """,
+CANDLE_GAP_REPORT_SQL = "WITH " + CANDLES_CTE + """,
 _span AS (SELECT symbol, min(kline_start_time) AS lo, max(kline_start_time) AS hi FROM c1 GROUP BY symbol),
 _all AS (SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS missing_start FROM _span)
 SELECT a.symbol, a.missing_start FROM _all a
@@ -78,7 +78,7 @@ def hourly_ohlcv_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.hourly_rollup(_candles_1m(spark, tables_dir))
 
 
-_HOURLY_CTE = _CANDLES_CTE + """,
+_HOURLY_CTE = CANDLES_CTE + """,
 hourly AS (
   SELECT symbol, CAST(timezone('Asia/Ho_Chi_Minh', kline_start_time) AS DATE) AS date,
          CAST(hour(timezone('Asia/Ho_Chi_Minh', kline_start_time)) AS INTEGER) AS hour,
@@ -132,7 +132,7 @@ def vwap_per_candle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.vwap(_candles_1m(spark, tables_dir))
 
 
-VWAP_PER_CANDLE_SQL = "WITH " + _CANDLES_CTE + """,
+VWAP_PER_CANDLE_SQL = "WITH " + CANDLES_CTE + """,
 _v AS (SELECT symbol, kline_start_time, low_price, high_price,
               CASE WHEN base_asset_volume <> 0 THEN quote_asset_volume / base_asset_volume END AS vwap
        FROM c1)
@@ -147,7 +147,7 @@ def moving_average_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.moving_average(_candles_1m(spark, tables_dir), minutes=20)
 
 
-MOVING_AVERAGE_CLOSE_SQL = "WITH " + _CANDLES_CTE + """
+MOVING_AVERAGE_CLOSE_SQL = "WITH " + CANDLES_CTE + """
 SELECT a.symbol, a.kline_start_time, avg(b.close_price) AS sma_20, count(b.close_price) AS points
 FROM c1 a JOIN c1 b ON a.symbol = b.symbol
   AND b.kline_start_time > a.kline_start_time - INTERVAL 20 MINUTES
@@ -161,7 +161,7 @@ def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.rolling_volatility(_candles_1m(spark, tables_dir), minutes=60)
 
 
-ROLLING_VOLATILITY_SQL = "WITH " + _CANDLES_CTE + """,
+ROLLING_VOLATILITY_SQL = "WITH " + CANDLES_CTE + """,
 _p AS (SELECT symbol, kline_start_time, close_price FROM c1 WHERE close_price > 0),
 _r AS (SELECT symbol, kline_start_time,
          CASE WHEN epoch(kline_start_time) - epoch(lag(kline_start_time) OVER w) = 60
@@ -181,7 +181,7 @@ def taker_buy_ratio_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.taker_buy_ratio(snaps)
 
 
-TAKER_BUY_RATIO_HOUR_SQL = "WITH " + _CANDLES_CTE + """,
+TAKER_BUY_RATIO_HOUR_SQL = "WITH " + CANDLES_CTE + """,
 _h AS (
   SELECT symbol, CAST(timezone('Asia/Ho_Chi_Minh', kline_start_time) AS DATE) AS date,
          CAST(hour(timezone('Asia/Ho_Chi_Minh', kline_start_time)) AS INTEGER) AS hour,
@@ -196,7 +196,7 @@ def latest_close_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.latest_close(_candles_1m(spark, tables_dir))
 
 
-LATEST_CLOSE_PER_SYMBOL_SQL = "WITH " + _CANDLES_CTE + """,
+LATEST_CLOSE_PER_SYMBOL_SQL = "WITH " + CANDLES_CTE + """,
 _d AS (SELECT * FROM c1 WHERE is_final AND close_price IS NOT NULL),
 _l AS (SELECT symbol, max(kline_start_time) AS last_start,
               arg_max(close_price, kline_start_time) AS last_close FROM _d GROUP BY symbol)
@@ -211,7 +211,7 @@ def interval_rollup_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.interval_rollup_check(C.final_candles(_typed(spark, tables_dir)))
 
 
-INTERVAL_ROLLUP_CHECK_SQL = "WITH " + _CANDLES_CTE + """,
+INTERVAL_ROLLUP_CHECK_SQL = "WITH " + CANDLES_CTE + """,
 _f AS (SELECT * FROM candles WHERE "interval" = '5m' AND is_final)
 SELECT f.symbol, f.kline_start_time, f.high_price AS feed_high, max(o.high_price) AS rolled_high,
        f.low_price AS feed_low, min(o.low_price) AS rolled_low,
@@ -287,7 +287,7 @@ def candle_coverage_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.hourly_coverage(_candles_1m(spark, tables_dir))
 
 
-CANDLE_COVERAGE_HOUR_SQL = "WITH " + _CANDLES_CTE + """
+CANDLE_COVERAGE_HOUR_SQL = "WITH " + CANDLES_CTE + """
 SELECT symbol, CAST(timezone('Asia/Ho_Chi_Minh', kline_start_time) AS DATE) AS date,
        CAST(hour(timezone('Asia/Ho_Chi_Minh', kline_start_time)) AS INTEGER) AS hour,
        count(*) AS candles, count(*) FILTER (WHERE is_final) AS final_candles,
@@ -304,7 +304,7 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, lookback: int = 30,
     return backtest(done, lookback, horizon)
 
 
-FORECAST_BACKTEST_SQL = "WITH " + _CANDLES_CTE + """,
+FORECAST_BACKTEST_SQL = "WITH " + CANDLES_CTE + """,
 _p AS (SELECT symbol, kline_start_time, close_price,
               row_number() OVER (PARTITION BY symbol ORDER BY kline_start_time DESC) AS rn
        FROM c1 WHERE is_final AND close_price IS NOT NULL AND NOT isnan(close_price)),

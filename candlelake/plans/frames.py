@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators import frames as FR
+from candlelake.plans.reference_sql import TYPED_MESSAGES
 from candlelake.sources import TableSet, new_work_path
 
 
@@ -27,6 +28,13 @@ SELECT frame_id, connection_id, received_at, payload FROM _k WHERE has_k
 """
 
 
+# The published frames, decoded like topic messages.
+FRAME_MESSAGES = _OBJECTS_CTE + "," + TYPED_MESSAGES.replace(
+    'SELECT "partition", "offset", "timestamp", decode(value) AS value_text FROM kline_records',
+    'SELECT 0 AS "partition", row_number() OVER (ORDER BY received_at, frame_id) - 1 AS "offset", '
+    'received_at AS "timestamp", payload AS value_text FROM _k WHERE has_k')
+
+
 def frame_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The frames the publisher does not forward, classified."""
     return FR.quarantined_frames(_frames(spark, tables_dir))

@@ -41,11 +41,11 @@ def _silver_hour(spark: SparkSession, tables_dir: str, date: str, hour: int) ->
 
 
 _NTZ = local_ntz_sql
-_STATE_SQL = f"SELECT {_NTZ('event_time')} AS event_time, symbol, is_kline_closed"
-_TRADE_SQL = (f"SELECT {_NTZ('event_time')} AS event_time, symbol, first_trade_id, last_trade_id, "
+STATE_SQL = f"SELECT {_NTZ('event_time')} AS event_time, symbol, is_kline_closed"
+TRADE_SQL = (f"SELECT {_NTZ('event_time')} AS event_time, symbol, first_trade_id, last_trade_id, "
               "base_asset_volume, number_of_trades, quote_asset_volume, "
               "taker_buy_base_asset_volume, taker_buy_quote_asset_volume")
-_DATA_SQL = (f"SELECT {_NTZ('event_time')} AS event_time, symbol, "
+DATA_SQL = (f"SELECT {_NTZ('event_time')} AS event_time, symbol, "
              f"{_NTZ('kline_start_time')} AS kline_start_time, "
              f"{_NTZ('kline_close_time')} AS kline_close_time, open_price, close_price, "
              f"high_price, low_price, {double_text_sql('ignore_field')} AS ignore_field")
@@ -56,7 +56,7 @@ def state_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.state_tracks(_silver(spark, tables_dir))
 
 
-STATE_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{_STATE_SQL} FROM silver WHERE is_kline_closed\n"
+STATE_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{STATE_SQL} FROM silver WHERE is_kline_closed\n"
 
 
 def trade_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def trade_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.trade_tracks(_silver(spark, tables_dir))
 
 
-TRADE_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{_TRADE_SQL} FROM silver\n"
+TRADE_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{TRADE_SQL} FROM silver\n"
 
 
 def data_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def data_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.data_tracks(_silver(spark, tables_dir))
 
 
-DATA_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{_DATA_SQL} FROM silver WHERE is_kline_closed\n"
+DATA_TRACKS_SQL = "WITH " + SILVER_CTE + f"\n{DATA_SQL} FROM silver WHERE is_kline_closed\n"
 
 
 def conform_gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ _REASON_SQL = ("CASE WHEN event_time IS NULL OR symbol IS NULL THEN 'null_key' "
                "WHEN length(symbol) > 20 THEN 'symbol_too_long' {flag}END")
 
 CONFORM_GOLD_ROWS_SQL = "WITH " + SILVER_CTE + f""",
-_s AS ({_STATE_SQL} FROM silver WHERE is_kline_closed),
-_t AS ({_TRADE_SQL} FROM silver),
-_d AS ({_DATA_SQL} FROM silver WHERE is_kline_closed),
+_s AS ({STATE_SQL} FROM silver WHERE is_kline_closed),
+_t AS ({TRADE_SQL} FROM silver),
+_d AS ({DATA_SQL} FROM silver WHERE is_kline_closed),
 _all AS (
   SELECT 'STATE_TRACKS' AS table_name, event_time, symbol,
          {_REASON_SQL.format(flag="WHEN is_kline_closed IS NULL THEN 'null_flag' ")} AS reason FROM _s
@@ -108,8 +108,8 @@ def trade_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TRADE_ORPHANS_SQL = "WITH " + SILVER_CTE + f""",
-_s AS ({_STATE_SQL} FROM silver WHERE is_kline_closed),
-_t AS ({_TRADE_SQL} FROM silver)
+_s AS ({STATE_SQL} FROM silver WHERE is_kline_closed),
+_t AS ({TRADE_SQL} FROM silver)
 SELECT event_time, symbol, number_of_trades FROM _t
 WHERE NOT EXISTS (SELECT 1 FROM _s WHERE _s.event_time = _t.event_time AND _s.symbol = _t.symbol)
 """
@@ -122,7 +122,7 @@ def closed_candles_hour(spark: SparkSession, tables_dir: str,
 
 
 CLOSED_CANDLES_HOUR_SQL = "WITH " + SILVER_CTE + f"""
-{_DATA_SQL} FROM silver WHERE is_kline_closed AND date = DATE '2026-05-10' AND hour = 23
+{DATA_SQL} FROM silver WHERE is_kline_closed AND date = DATE '2026-05-10' AND hour = 23
 """
 
 
@@ -165,9 +165,9 @@ def gold_hour_checks(spark: SparkSession, tables_dir: str,
 
 _HOUR_GOLD_CTE = SILVER_CTE + f""",
 _hs AS (SELECT * FROM silver WHERE date = DATE '2026-05-10' AND hour = 23),
-_s AS ({_STATE_SQL} FROM _hs WHERE is_kline_closed),
-_t AS ({_TRADE_SQL} FROM _hs),
-_d AS ({_DATA_SQL} FROM _hs WHERE is_kline_closed),
+_s AS ({STATE_SQL} FROM _hs WHERE is_kline_closed),
+_t AS ({TRADE_SQL} FROM _hs),
+_d AS ({DATA_SQL} FROM _hs WHERE is_kline_closed),
 _all AS (
   SELECT 'STATE_TRACKS' AS table_name, event_time, symbol,
          {_REASON_SQL.format(flag="WHEN is_kline_closed IS NULL THEN 'null_flag' ")} IS NULL AS accepted FROM _s
@@ -206,9 +206,9 @@ _hours AS (
   FROM (SELECT unnest(generate_series(TIMESTAMP '2026-05-10 12:00:00',
                                       TIMESTAMP '2026-05-11 11:00:00', INTERVAL 1 HOUR)) AS ts)),
 _ws AS (SELECT silver.* FROM silver JOIN _hours USING (date, hour)),
-_s AS ({_STATE_SQL}, date, hour FROM _ws WHERE is_kline_closed),
-_t AS ({_TRADE_SQL}, date, hour FROM _ws),
-_d AS ({_DATA_SQL}, date, hour FROM _ws WHERE is_kline_closed),
+_s AS ({STATE_SQL}, date, hour FROM _ws WHERE is_kline_closed),
+_t AS ({TRADE_SQL}, date, hour FROM _ws),
+_d AS ({DATA_SQL}, date, hour FROM _ws WHERE is_kline_closed),
 _all AS (
   SELECT 'STATE_TRACKS' AS table_name, date, hour,
          {_REASON_SQL.format(flag="WHEN is_kline_closed IS NULL THEN 'null_flag' ")} IS NULL AS accepted FROM _s
@@ -232,7 +232,7 @@ def scheduled_load_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_id", "target_date", "target_hour", "loaded")
 
 
-_TARGETS_CTE = """
+TARGETS_CTE = """
 targets AS (
   SELECT run_id, started_at, state,
          CAST(timezone('Asia/Ho_Chi_Minh', scheduled_at - INTERVAL 1 HOUR) AS DATE) AS target_date,
@@ -240,7 +240,7 @@ targets AS (
          state = 'success' AS loaded
   FROM load_runs)"""
 
-SCHEDULED_LOAD_TARGETS_SQL = ("WITH " + _TARGETS_CTE
+SCHEDULED_LOAD_TARGETS_SQL = ("WITH " + TARGETS_CTE
                               + "\nSELECT run_id, target_date, target_hour, loaded FROM targets\n")
 
 
@@ -261,7 +261,7 @@ def missed_load_hours(spark: SparkSession, tables_dir: str,
         "date", "hour", F.coalesce(F.col("attempts"), F.lit(0)).alias("attempts"), "silver_rows")
 
 
-MISSED_LOAD_HOURS_SQL = "WITH " + SILVER_CTE + "," + _TARGETS_CTE + """,
+MISSED_LOAD_HOURS_SQL = "WITH " + SILVER_CTE + "," + TARGETS_CTE + """,
 _h AS (SELECT date, hour, count(*) AS silver_rows FROM silver
        WHERE event_time >= TIMESTAMPTZ '2026-05-10 12:00:00+07'
          AND event_time < TIMESTAMPTZ '2026-05-11 12:00:00+07' GROUP BY date, hour),
@@ -285,8 +285,8 @@ def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.primary_key_violations(weighted, weight="attempts")
 
 
-PRIMARY_KEY_VIOLATIONS_SQL = "WITH " + SILVER_CTE + "," + _TARGETS_CTE + f""",
-_t AS ({_TRADE_SQL}, date, hour FROM silver),
+PRIMARY_KEY_VIOLATIONS_SQL = "WITH " + SILVER_CTE + "," + TARGETS_CTE + f""",
+_t AS ({TRADE_SQL}, date, hour FROM silver),
 _app AS (SELECT _t.* FROM _t JOIN targets ON targets.target_date = _t.date
          AND targets.target_hour = _t.hour WHERE targets.started_at IS NOT NULL)
 SELECT event_time, symbol, count(*) AS row_count FROM _app GROUP BY event_time, symbol
@@ -345,8 +345,8 @@ def idempotent_gold_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
-IDEMPOTENT_GOLD_APPEND_SQL = "WITH " + SILVER_CTE + "," + _TARGETS_CTE + f""",
-_t AS ({_TRADE_SQL}, date, hour FROM silver)
+IDEMPOTENT_GOLD_APPEND_SQL = "WITH " + SILVER_CTE + "," + TARGETS_CTE + f""",
+_t AS ({TRADE_SQL}, date, hour FROM silver)
 SELECT event_time, symbol, first_trade_id, last_trade_id, base_asset_volume, number_of_trades,
        quote_asset_volume, taker_buy_base_asset_volume, taker_buy_quote_asset_volume
 FROM _t WHERE EXISTS (SELECT 1 FROM targets WHERE targets.started_at IS NOT NULL
@@ -378,7 +378,7 @@ def rows_missed_by_hourly_load(spark: SparkSession, tables_dir: str) -> DataFram
         F.coalesce("arrived_after_start", F.lit(0)).alias("arrived_after_start"))
 
 
-ROWS_MISSED_BY_HOURLY_LOAD_SQL = "WITH " + TYPED_MESSAGES + "," + _TARGETS_CTE + """,
+ROWS_MISSED_BY_HOURLY_LOAD_SQL = "WITH " + TYPED_MESSAGES + "," + TARGETS_CTE + """,
 _kept AS (SELECT date, hour, "timestamp" AS arrival FROM typed
           QUALIFY row_number() OVER (PARTITION BY event_time, symbol
                                      ORDER BY "timestamp", "partition", "offset") = 1),

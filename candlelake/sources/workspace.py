@@ -29,12 +29,16 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_folder(spark), "candlelake", f"{name}-{uuid.uuid4().hex}")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` lies in, and the constructor of its paths."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, at = file_system(spark, path)
+    return bool(fs.exists(at(path)))
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -8,10 +8,10 @@ import os
 
 import pytest
 
-from candlelake.plans import candles, frames, gold, quality, silver, universe
+from candlelake.plans import candles, frames, gold, lake, quality, silver, universe
 from tests.duckdb_check import assert_same
 
-MODULES = [silver, candles, gold, universe, frames, quality]
+MODULES = [silver, candles, gold, universe, frames, quality, lake]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower())]
 
