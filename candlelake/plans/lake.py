@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators import universe as U
 from candlelake.operators.decode import typed_messages
 from candlelake.operators.dedup import dedup_snapshots, silver_rows
 from candlelake.operators.frames import bronze_values, publish
+from candlelake.operators.ordering import numbered_in_order
 from candlelake.plans.frames import FRAME_MESSAGES
 from candlelake.plans.gold import DATA_SQL, TRADE_SQL
 from candlelake.plans.load import GoldSink, load_star
 from candlelake.plans.silver import read_silver, write_silver
 from candlelake.plans.universe import UNIVERSE_CTE
 from candlelake.schemas import GOLD_KEY
-from candlelake.sources import TableSet, materialize, new_work_path, read_bronze
+from candlelake.sources import TableSet, new_work_path, read_bronze
 
 STAR_COLUMNS = [*GOLD_KEY, "kline_start_time", "kline_close_time", "open_price", "high_price", "low_price",
                 "close_price", "first_trade_id", "last_trade_id", "number_of_trades", "base_asset_volume",
@@ -27,22 +28,12 @@ STAR_COLUMNS = [*GOLD_KEY, "kline_start_time", "kline_close_time", "open_price",
 def topic_rows(spark: SparkSession, frames: DataFrame, first_offset: int = 0) -> DataFrame:
     """The frames that are published, as rows of a one-partition topic in order of receipt.
 
-    Offsets follow (received_at, frame_id) without gaps.  They are given in
-    parallel: each task numbers its own range, and ranges start where the rows of
-    all earlier ones end.
+    Offsets follow (received_at, frame_id) without gaps.
     """
     order = ["received_at", "frame_id"]
     values = bronze_values(frames, keep=tuple(order))
-    # Stored, so that a task that runs again finds the rows in the ranges they had.
-    ranged = materialize(spark, values.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .withColumn("_at", F.monotonically_increasing_id()), "frame-ranges")
-    task = F.shiftright("_at", 33)
-    place = F.col("_at") - F.shiftleft(task, 33)
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranged.groupBy(task.alias("_task")).count().select(
-        "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    return ranged.withColumn("_task", task).join(starts, "_task").select(
-        F.lit(0).alias("partition"), (F.col("_start") + place + first_offset).alias("offset"),
+    return numbered_in_order(spark, values, order, "_place").select(
+        F.lit(0).alias("partition"), (F.col("_place") + first_offset).alias("offset"),
         F.col("received_at").alias("timestamp"), "value")
 
 

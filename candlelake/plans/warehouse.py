@@ -2,8 +2,7 @@
 
 Warehouse tables hold the DDL's columns and nothing else, so an hour is no
 partition that could be overwritten.  ``replace_hours`` rewrites only the files
-that hold rows of the hours, into a hidden folder of the table, and swaps them in
-when they are complete.  ``reload_changed_hours`` compares each hour's rows with
+that hold rows of the hours, and swaps them in when they are complete.  ``reload_changed_hours`` compares each hour's rows with
 silver's by a fingerprint that does not depend on their order.
 """
 
@@ -11,16 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake import LOCAL_TZ
 from candlelake.operators import gold as G
+from candlelake.plans.clustering import file_name
 from candlelake.plans.load import GoldSink, hours_predicate, load_star, table_schema
 from candlelake.schemas import GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
-from candlelake.sources.workspace import file_system, materialize, path_exists
+from candlelake.sources.swap import finish_swaps, replace_files
+from candlelake.sources.workspace import materialize, path_exists
 
 Hours = list[tuple[dt.date, int]]
 
@@ -43,59 +43,30 @@ def append_rows(rows: DataFrame, root: str, table: str) -> None:
     rows.select(*[n for n, _, _ in GOLD_TABLES[table]]).write.mode("append").parquet(os.path.join(root, table))
 
 
-def _finish_swap(spark: SparkSession, path: str, folder: str) -> None:
-    """Move the files named in ``folder`` out of the table and the new ones beside the list in.
-
-    Files moved out stay in ``folder``, where readers do not look.  Each file
-    moves once, so a swap that was cut short goes on where it stopped.
-    """
-    fs, at = file_system(spark, path)
-    for row in spark.read.text(os.path.join(folder, "replaced")).collect():
-        old = at(os.path.join(path, row.value))
-        if fs.exists(old):
-            fs.rename(old, at(os.path.join(folder, f"old-{row.value}")))
-    for status in fs.listStatus(at(os.path.join(folder, "new"))):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            fs.rename(status.getPath(), at(os.path.join(path, name)))
-    fs.rename(at(folder), at(folder.replace("_swap-", "_swapped-")))
-
-
 def replace_hours(rows: DataFrame, root: str, table: str, hours: Hours) -> None:
     """Replace all rows of a warehouse table in the given local hours by those of ``rows``.
 
     Rows of other hours stay as they are, and an hour without new rows ends up
     empty.  Statistics of ``event_time`` keep the search away from files outside
-    the hours.  If the job dies before the new files are complete, the table is as before;
-    if it dies while they are swapped in, the next call finishes the swap first.
+    the hours.  A swap that an earlier call left unfinished is finished first.
     """
     spark, path = rows.sparkSession, os.path.join(root, table)
     columns = [n for n, _, _ in GOLD_TABLES[table]]
     if not path_exists(spark, path):
         append_rows(rows.limit(0), root, table)
-    fs, at = file_system(spark, path)
-    for status in fs.listStatus(at(path)):
-        name = status.getPath().getName()
-        if name.startswith("_swap-") and fs.exists(at(os.path.join(path, name, "replaced", "_SUCCESS"))):
-            _finish_swap(spark, path, os.path.join(path, name))
-
+    finish_swaps(spark, path)
     first, last = (dt.datetime.combine(d, dt.time(h)) for d, h in (min(hours), max(hours)))
     time = F.col("event_time")
     inside = (time >= F.lit(first)) & (time < F.lit(last + dt.timedelta(hours=1)))
     stored = read_table(spark, root, table)
     files = sorted(r[0] for r in with_hours(stored.where(inside)).where(hours_predicate(hours))
-                   .select(F.element_at(F.split(F.input_file_name(), "/"), -1)).distinct().collect())
+                   .select(file_name()).distinct().collect())
     kept = with_hours(spark.read.schema(stored.schema).parquet(*[os.path.join(path, f) for f in files])).where(
         ~hours_predicate(hours)).select(*columns) if files else stored.limit(0)
-    folder = os.path.join(path, f"_swap-{uuid.uuid4().hex}")
     order = ["symbol", "event_time"]
     wanted = with_hours(rows.select(*columns)).where(hours_predicate(hours)).select(*columns)
-    (kept.unionByName(wanted).repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.parquet(os.path.join(folder, "new")))
-    # The list comes last: with it the swap is decided.
-    spark.createDataFrame([(f,) for f in files], "value string").coalesce(1).write.text(
-        os.path.join(folder, "replaced"))
-    _finish_swap(spark, path, folder)
+    replace_files(spark, path, files,
+                  kept.unionByName(wanted).repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def hour_counts(spark: SparkSession, root: str, hours: Hours) -> DataFrame:

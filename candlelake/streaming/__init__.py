@@ -2,6 +2,7 @@
 
 from candlelake.streaming.gold_upsert import merge_batch, start_gold_upsert
 from candlelake.streaming.hour_completion import hour_completion, start_hour_completion
+from candlelake.streaming.prefer_closed import merge_preferring_closed, start_prefer_closed
 from candlelake.streaming.silver_stream import (
     bound_lateness,
     dedup_stream,
@@ -9,6 +10,7 @@ from candlelake.streaming.silver_stream import (
     silver_stream,
     start_silver_stream,
 )
+from candlelake.streaming.trade_orphans import start_trade_orphans, trade_orphans
 
 __all__ = [
     "bound_lateness",
@@ -16,8 +18,12 @@ __all__ = [
     "hour_completion",
     "implausible_rows",
     "merge_batch",
+    "merge_preferring_closed",
     "silver_stream",
     "start_gold_upsert",
     "start_hour_completion",
+    "start_prefer_closed",
     "start_silver_stream",
+    "start_trade_orphans",
+    "trade_orphans",
 ]

@@ -38,23 +38,29 @@ def hour_completion(topic_stream: DataFrame, delay: str = "1 minute", tz: str =
         "messages", "closed_messages", "symbols", "last_arrival")
 
 
-def start_hour_completion(hours: DataFrame, path: str, checkpoint: str,
-                          processing_time: str | None = "10 minutes",
-                          available_now: bool = False) -> StreamingQuery:
-    """Store each finalised hour, with the id and time of the batch that closed it.
+def store_by_batch(rows: DataFrame, number: str, path: str, checkpoint: str,
+                   processing_time: str | None, available_now: bool) -> StreamingQuery:
+    """Store what each micro-batch emits, with its number in the column ``number``.
 
-    The table is partitioned by ``final_batch``; a batch that runs again after a
-    failure replaces its own hours.
+    The table is partitioned by that column; a batch that runs again after a
+    failure replaces its own rows.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("final_batch", F.lit(batch_id).cast("long"))
-         .withColumn("finalized_at", F.current_timestamp())
+        (batch.withColumn(number, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("final_batch").parquet(path))
+         .partitionBy(number).parquet(path))
 
-    writer = hours.writeStream.outputMode("append").foreachBatch(each_batch) \
+    writer = rows.writeStream.outputMode("append").foreachBatch(each_batch) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_hour_completion(hours: DataFrame, path: str, checkpoint: str,
+                          processing_time: str | None = "10 minutes",
+                          available_now: bool = False) -> StreamingQuery:
+    """Store each finalised hour, with the number and time of the batch that closed it."""
+    return store_by_batch(hours.withColumn("finalized_at", F.current_timestamp()), "final_batch",
+                          path, checkpoint, processing_time, available_now)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from candlelake.operators.asof import in_force, latest_before
 from candlelake.operators.candles import return_correlation
-from candlelake.plans import lake, warehouse
+from candlelake.plans import clustering, lake, warehouse
 from candlelake.plans.load import GoldSink, load_star
 from candlelake.plans.silver import silver_frame
 from candlelake.schemas import GOLD_ORDER
+from candlelake.sources import swap
 from tests.kline_rows import kline, topic
 
 NOON = 1778414400000  # 19:00 local
@@ -54,11 +55,15 @@ def test_a_swap_that_was_cut_short_is_finished(spark, tmp_path, monkeypatch):
     silver = silver_frame(topic(spark, [kline(symbol=s, E=NOON + h * HOUR, x=True) for h in (0, 1) for s in "AB"]))
     state, root = warehouse.G.state_tracks(silver), str(tmp_path)
     warehouse.append_rows(state.union(state).coalesce(1), root, "STATE_TRACKS")
-    whole = warehouse._finish_swap
-    monkeypatch.setattr(warehouse, "_finish_swap", lambda *a: (_ for _ in ()).throw(OSError("lost")))
+    whole = swap._swap
+
+    def cut_short(*args):
+        raise OSError("lost")
+
+    monkeypatch.setattr(swap, "_swap", cut_short)
     with pytest.raises(OSError):
         warehouse.replace_hours(state, root, "STATE_TRACKS", [(DAY, 19)])
-    monkeypatch.setattr(warehouse, "_finish_swap", whole)
+    monkeypatch.setattr(swap, "_swap", whole)
     one = state.where(F.hour("event_time") == 19)
     warehouse.replace_hours(one, root, "STATE_TRACKS", [(DAY, 19)])
     assert sorted(r[0].hour for r in rows(spark, root, "STATE_TRACKS")) == [19, 19, 20, 20, 20, 20]
@@ -153,3 +158,31 @@ def test_a_frame_received_again_changes_no_star_row(spark, tmp_path):
 
     once = star(texts, "once")
     assert len(once) == 20 and star([*texts, texts[3], late], "again") == once
+
+
+def test_a_sweep_orders_files_and_leaves_good_ones_alone(spark, tmp_path):
+    path, rng = str(tmp_path / "data"), random.Random(2)
+    start = dt.datetime(2026, 5, 10)
+    keys = [(s, start + dt.timedelta(minutes=m)) for s in ["A", "B", "Ä", "币", "b"] for m in range(40)]
+
+    def append(part):
+        spark.createDataFrame(part, "symbol string, event_time timestamp_ntz").coalesce(1).write.mode("append").parquet(path)
+
+    def files():
+        held = {}
+        for r in clustering.with_file(spark.read.parquet(path)).collect():
+            held.setdefault(r.file, []).append((r.symbol.encode(), r.event_time))
+        return held
+
+    append(keys[:25])
+    for _ in range(3):
+        append(rng.sample(keys[40:], 30))
+    good = next(iter(f for f, k in files().items() if len(k) == 25))
+    before = sorted(k for held in files().values() for k in held)
+    assert good not in clustering.recluster(spark, path, limit=30)
+    after = files()
+    assert sorted(k for held in after.values() for k in held) == before
+    ranges = sorted((min(k), max(k)) for k in after.values())
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert max(map(len, after.values())) <= 30 and len(after) <= 2 * math.ceil(len(before) / 30)
+    assert clustering.recluster(spark, path, limit=30) == [] and files() == after
