@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.operators import quality as Q
 from candlelake.operators.decode import raw_fields, typed_from_raw, typed_messages
+from candlelake.operators.lag import lag_of_last_day, lag_summaries, store_summaries
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES
 from candlelake.plans.silver import silver_frame
 from candlelake.sources import TableSet, new_work_path
@@ -173,3 +174,22 @@ _c AS (SELECT event_time, symbol, count(*) AS closed_messages,
 SELECT _c.event_time, _c.symbol, _c.kline_start_time, _c.closed_messages
 FROM _c JOIN _first USING (event_time, symbol) WHERE NOT _first.first_closed
 """
+
+
+def feed_lag_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery-lag percentiles over the 24 hours up to each hour, from stored hourly summaries."""
+    passed, _ = Q.split_quarantine(_raw(spark, tables_dir))
+    path = new_work_path(spark, "lag_summaries")
+    store_summaries(lag_summaries(passed), path)
+    return lag_of_last_day(spark.read.parquet(path))
+
+
+# Exact percentiles; the job's may be a little off in rank.
+FEED_LAG_LAST_DAY_EXACT = "WITH " + _QUARANTINE_CTE + """,
+_l AS (SELECT date_trunc('hour', timezone('Asia/Ho_Chi_Minh', r."timestamp")) AS began,
+              epoch_us(r."timestamp") // 1000 - r.event_time_ms AS lag
+       FROM _raw r JOIN _q q USING ("partition", "offset") WHERE q.reason IS NULL)
+SELECT CAST(h.began AS DATE) AS date, CAST(hour(h.began) AS INTEGER) AS hour, list(l.lag ORDER BY l.lag) AS lags
+FROM (SELECT DISTINCT began FROM _l) h JOIN _l l ON l.began <= h.began AND l.began > h.began - INTERVAL 24 HOURS
+GROUP BY h.began
+"""

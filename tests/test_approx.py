@@ -1,8 +1,9 @@
 """Approximate aggregates stay within their stated error of exact DuckDB answers."""
 
+import bisect
 import math
 
-from candlelake.plans import candles
+from candlelake.plans import candles, quality
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES
 from tests.duckdb_check import duckdb_rows
 
@@ -56,3 +57,17 @@ def test_distinct_symbols_within_five_percent(spark, odd):
     for d, h, symbols, n in rows:
         assert got[(d, h)].rows == n
         assert abs(got[(d, h)].symbols - symbols) <= 0.05 * symbols
+
+
+def test_lag_of_the_last_day_is_within_a_thousandth(spark, sf001):
+    _, rows = duckdb_rows(quality.FEED_LAG_LAST_DAY_EXACT, sf001)
+    exact = {(date, hour): lags for date, hour, lags in rows}
+    got = quality.feed_lag_last_day(spark, sf001).collect()
+    assert len(got) == len(exact) > 20
+    for r in got:
+        lags = exact[r.date, r.hour]
+        assert r.messages == len(lags)
+        for value, share in ((r.p50_ms, 0.5), (r.p95_ms, 0.95), (r.p99_ms, 0.99)):
+            rank, room = math.ceil(share * len(lags)), max(1, len(lags) // 1000)
+            assert bisect.bisect_left(lags, value) + 1 <= rank + room
+            assert bisect.bisect_right(lags, value) >= rank - room and value in lags
