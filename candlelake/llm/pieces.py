@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -18,6 +20,8 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"  # stands for a space in pieces
 # How far below the worst piece a character outside the vocabulary scores.
 UNKNOWN_PENALTY = 10.0
+# Words that a task counts before it encodes them.
+REMEMBERED_WORDS = 400_000
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -38,6 +42,7 @@ class Vocabulary:
         self.bytes = {int(p.id_to_piece(i)[3:-1], 16): i for i in every if p.is_byte(i)}
         self.unknown_id = p.unk_id()
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
+        self._known = frozenset(p for p in self.scores if len(p) == 1)
         self._found = ahocorasick.Automaton()
         for piece, score in self.scores.items():
             self._found.add_word(piece, (len(piece), score))
@@ -57,6 +62,8 @@ class Vocabulary:
         The best way to cut a text into pieces joins the best ways for its
         segments.  A vocabulary with pieces across words gives one segment.
         """
+        if self._by_words and SPACE * 2 not in plain:
+            return [s for s in plain.replace(SPACE, " " + SPACE).split(" ") if s]
         if self._by_words:
             return _SEGMENT.findall(plain)
         return [plain] if plain else []
@@ -67,7 +74,7 @@ class Vocabulary:
         A character outside the vocabulary counts as a piece.
         """
         found = self._found.iter(word)
-        if self.scores.keys() >= set(word):
+        if self._known.issuperset(word):
             return found
         strange = [(i, (1, self.unknown_score)) for i, c in enumerate(word) if c not in self.scores]
         return sorted([*found, *strange], key=lambda f: (f[0], -f[1][0]))
@@ -78,6 +85,17 @@ class Vocabulary:
             return [self.bytes[b] for b in char.encode("utf-8", "replace")]
         return [self.unknown_id]
 
+    def own_encoding(self, segments: list[str]) -> list[list[int]]:
+        """How the vocabulary's own encoder writes segments that begin with a space's sign.
+
+        The encoder puts one such sign before any text.
+        """
+        return self.processor.encode([s.removeprefix(SPACE).replace(SPACE, " ") for s in segments])
+
+    def writes(self, ids: list[int], plain: str) -> bool:
+        """Whether the ids write just this part of a normalised text."""
+        return b"".join(map(self._written.__getitem__, ids)) == plain.encode("utf-8", "replace")
+
     def decode(self, ids: list[int]) -> str:
         """The normalised text that the ids write, without the space put before its first word."""
         written = b"".join(map(self._written.__getitem__, ids)).decode("utf-8", "replace")
@@ -95,14 +113,25 @@ def learn_scores(docs: DataFrame, model: bytes, text_col: str = "text") -> bytes
 
     The scores of a BPE vocabulary are merge ranks, which cannot be added up
     along a text.  Its own encoding is counted over all texts, and one is added
-    to each count, so that every piece stays possible.
+    to each count, so that every piece stays possible.  A task encodes each word
+    once and counts it as often as it occurs.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = vocabulary(model).processor
-        seen = np.zeros(processor.get_piece_size(), np.int64)
+        vocab, words = vocabulary(model), Counter()
+        seen = np.zeros(vocab.processor.get_piece_size(), np.int64)
+
+        def settle() -> None:
+            encoded = vocab.own_encoding(list(words))
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(e) for e in encoded])
+            np.add.at(seen, np.fromiter(chain.from_iterable(encoded), np.int64, len(times)), times)
+            words.clear()
+
         for batch in batches:
             for text in batch.column(0):
-                seen += np.bincount(np.array(processor.encode(text.as_py()), np.int64), minlength=len(seen))
+                words.update(vocab.segments(vocab.normalize(text.as_py())))
+                if len(words) > REMEMBERED_WORDS:
+                    settle()
+        settle()
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], names=["piece", "n"])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from candlelake.llm.pieces import SPACE, Vocabulary, vocabulary
+from candlelake.llm.pieces import Vocabulary, vocabulary
 from candlelake.llm.rows import append_columns
 
 # Words whose segmentation a Python process remembers; a full memory is emptied.
@@ -39,12 +39,15 @@ def forward_scores(word: str, vocab: Vocabulary) -> tuple[list[float], list[int]
         end = last + 1
         start = end - length
         reached = best[start] + score
+        behind = second[start] + score
         if reached > best[end]:
-            second[end], best[end], start_of[end] = best[end], reached, start
-        elif reached > second[end]:
-            second[end] = reached
-        if second[start] + score > second[end]:
-            second[end] = second[start] + score
+            if best[end] > behind:
+                behind = best[end]
+            best[end], start_of[end] = reached, start
+        elif reached > behind:
+            behind = reached
+        if behind > second[end]:
+            second[end] = behind
     return best, start_of, best[size] - second[size]
 
 
@@ -88,44 +91,69 @@ def _unlink(chain: tuple) -> list[int]:
 
 
 class _Encoder(dict):
-    """Remembers each word's best segmentation: its ids as 32-bit bytes, score and gap."""
+    """Remembers words by number, and each one's best segmentation under that number."""
 
     def __init__(self, vocab: Vocabulary):
         super().__init__()
         self.vocab = vocab
+        self.forget()
 
-    def __missing__(self, word: str) -> tuple[bytes, float, float]:
+    def forget(self) -> None:
+        self.clear()
+        # Piece ids as 32-bit bytes; score, gap to the second-best way, and whether the ids write the word.
+        self.ids: list[bytes] = []
+        self.scores, self.gaps, self.decodes = array("d"), array("d"), array("b")
+
+    def __missing__(self, word: str) -> int:
         best, start_of, gap = forward_scores(word, self.vocab)
-        starts, at = [], len(word)
+        known, ids, starts, at = self.vocab.ids, [], [], len(word)
         while at:
-            at = start_of[at]
-            starts.append(at)
-        ids = _spell(word, starts[::-1], self.vocab)
-        self[word] = found = array("i", ids).tobytes(), best[-1], gap
-        return found
-
-    def encode(self, plain: str, n: int) -> tuple[np.ndarray, float, list[dict]]:
-        """A normalised text's best piece ids and their score, and how the next ``n`` - 1 segmentations differ.
+            start = start_of[at]
+            ids.append(known.get(word[start:at], -1))
+            starts.append(start)
+            at = start
+        ids.reverse()
+        whole = True  # pieces write what they cover
+        if -1 in ids:
+            ids = _spell(word, starts[::-1], self.vocab)
+            whole = self.vocab.writes(ids, word)
+        self.ids.append(array("i", ids).tobytes())
+        self.scores.append(best[-1])
+        self.gaps.append(gap)
+        self.decodes.append(whole)
+        self[word] = number = len(self.ids) - 1
+        return number
+
+    def encode(self, plain: str, n: int) -> tuple[np.ndarray, float, list[dict], bool]:
+        """A normalised text's best piece ids and their score, how the next ``n`` - 1
+        segmentations differ, and whether the ids decode to the text.
 
         The n-th best segmentation changes only words among the ``n`` - 1 with
         the smallest gap to their second-best way, so A* runs on those alone.
         """
         if len(self) > REMEMBERED_WORDS:
-            self.clear()
+            self.forget()
         words = self.vocab.segments(plain)
-        known = [self[w] for w in words]
-        ids = np.frombuffer(b"".join([k[0] for k in known]), np.int32)
-        gaps = [k[2] for k in known]
+        numbers = list(map(self.__getitem__, words))
+        at_once = np.array(numbers, np.int64)
+        written = list(map(self.ids.__getitem__, numbers))
+        gaps = np.frombuffer(self.gaps)[at_once] if words else np.empty(0)
         ways = [(0.0, ())]
-        for at in sorted(nsmallest(n - 1, range(len(words)), key=gaps.__getitem__)):
-            first = sum([len(k[0]) for k in known[:at]]) // 4
-            changes = [(known[at][1] - score, {"first": first, "removed": len(known[at][0]) // 4,
-                                               "ids": new})
+        closest = []
+        for _ in range(min(n - 1, len(words))):
+            closest.append(int(gaps.argmin()))
+            gaps[closest[-1]] = np.inf
+        for at in sorted(closest):
+            first = sum(map(len, written[:at])) // 4
+            changes = [(self.scores[numbers[at]] - score, {"first": first, "removed": len(written[at]) // 4,
+                                                           "ids": new})
                        for score, new in n_best(words[at], n, self.vocab)[1:]]
             ways = nsmallest(n, [*ways, *((loss + more, (*done, change)) for loss, done in ways
                                           for more, change in changes)], key=lambda w: w[0])
-        return ids, sum([k[1] for k in known]), [
-            {"loss": loss, "changes": list(done)} for loss, done in ways[1:]]
+        score = float(np.frombuffer(self.scores)[at_once].sum()) if words else 0.0
+        whole = bool(np.frombuffer(self.decodes, np.int8)[at_once].all()) if words else True
+        return np.frombuffer(b"".join(written), np.int32), score, [
+            {"loss": loss, "changes": list(done)} for loss, done in ways[1:]], whole
 
 
 @cache
@@ -170,7 +198,7 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", n: int = 3,
                 pa.array([len(i) for i in ids], pa.int64()),
                 pa.array([d[1] for d in done], pa.float64()),
                 pa.array([d[2] for d in done], pa.list_(_WAY)),
-                pa.array([vocab.decode(i.tolist()) == p.replace(SPACE, " ").removeprefix(" ") for i, p in zip(ids, plain)], pa.bool_())]
+                pa.array([d[3] for d in done], pa.bool_())]
 
     return append_columns(docs, text_col, FIELDS, compute, keep)
 
