@@ -30,7 +30,8 @@ def latest_before(events: DataFrame, values: DataFrame, by: str, at: str, since:
     order = Window.partitionBy("_by", "_bucket").orderBy("_at", F.col("_event").isNotNull())
     near = both.withColumn("_near", F.last("_value", ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, 0))).where(F.col("_event").isNotNull())
-    ends = both.groupBy("_by", "_bucket").agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_at"))).alias("_end"))
+    value_time = F.when(F.col("_value").isNotNull(), F.col("_at"))
+    ends = both.groupBy("_by", "_bucket").agg(F.max_by("_value", value_time).alias("_end"))
     earlier = Window.partitionBy("_by").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select("_by", "_bucket", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
     return near.join(carried, ["_by", "_bucket"], "left").select(
@@ -49,7 +50,8 @@ def in_force(events: DataFrame, moments: DataFrame, at: str, since: str, bucket_
 
     times = moments.select(since).distinct()
     last = events.agg(F.max(at).alias("_last"))
-    until = F.coalesce(F.lead(since).over(Window.orderBy(since)), F.greatest(F.col("_last"), F.col(since)) + F.expr("INTERVAL 1 SECOND"))
+    end = F.greatest(F.col("_last"), F.col(since)) + F.expr("INTERVAL 1 SECOND")
+    until = F.coalesce(F.lead(since).over(Window.orderBy(since)), end)
     held = times.join(F.broadcast(last)).select(since, until.alias("_until")).select(
         since, "_until", F.explode(F.sequence(bucket(F.col(since)), bucket(F.col("_until")))).alias("_bucket"))
     return events.withColumn("_bucket", bucket(F.col(at))).join(held, "_bucket").where(

@@ -28,7 +28,7 @@ from candlelake.plans.load import (
 )
 from candlelake.plans.reference_sql import SILVER_CTE, TYPED_MESSAGES, double_text_sql, local_ntz_sql
 from candlelake.plans.silver import silver_frame, silver_hours
-from candlelake.schemas import GOLD_KEY, GOLD_ORDER, GOLD_TABLES, SILVER_PARTITIONS
+from candlelake.schemas import GOLD_KEY, GOLD_TABLES, SILVER_PARTITIONS
 from candlelake.sources import TableSet, materialize, new_work_path, path_exists
 
 
