@@ -21,8 +21,9 @@ def one_object(text: Column, schema: DataType) -> Column:
     """
     mark = F.hex(F.xxhash64(text))
     listed = F.concat(F.lit("["), text, F.lit(',{"s":"'), mark, F.lit('"}]'))
-    found = F.from_json(listed, ArrayType(schema), STRICT)
-    return F.when((F.size(found) == 2) & (found[1]["s"] == mark), found[0])
+    # As an array's element the parsed text has a name, and is parsed once for all three uses of it.
+    parsed = F.array(F.from_json(listed, ArrayType(schema), STRICT))
+    return F.transform(parsed, lambda found: F.when((F.size(found) == 2) & (found[1]["s"] == mark), found[0]))[0]
 
 
 def object_field(text: Column, key: str) -> Column:

@@ -25,6 +25,7 @@ from candlelake import LOCAL_TZ
 from candlelake.operators.decode import typed_messages
 from candlelake.operators.quality import MAX_EVENT_MS, MIN_EVENT_MS
 from candlelake.schemas import SILVER_COLUMNS, SILVER_KEY, SILVER_PARTITIONS
+from candlelake.streaming.settings import micro_batch_settings
 
 
 def plausible_time(col: str = "event_time") -> F.Column:
@@ -95,4 +96,5 @@ def start_silver_stream(silver: DataFrame, path: str, checkpoint: str,
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
-    return writer.start(path)
+    with micro_batch_settings(silver.sparkSession):
+        return writer.start(path)

@@ -155,3 +155,20 @@ def test_hour_is_reported_once_the_watermark_passes_it(spark):
     rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.hour_start)
     assert [(r.hour, r.messages, r.closed_messages) for r in rows] == [(19, 2, 1), (20, 2, 0)]
     assert rows[0].final_batch < rows[1].final_batch
+
+
+def test_state_lies_on_disk_in_one_partition_per_core(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "topic"), tmp_path / "checkpoint"
+    topic(spark, [kline(), kline(x=True)]).write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_silver_stream(silver_stream(read_topic_stream(spark, source)), str(tmp_path / "silver"), str(checkpoint),
+                        available_now=True).awaitTermination()
+    parts = [p for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism != int(before)
+    assert all(list(p.glob("*.changelog")) for p in parts)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_message_is_parsed_once(spark):
+    plan = typed_messages(topic(spark, [kline()]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
