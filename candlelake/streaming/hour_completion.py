@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlelake import LOCAL_TZ
 from candlelake.functions import local_date, local_hour
 from candlelake.operators.decode import typed_messages
+from candlelake.streaming.settings import micro_batch_settings
 from candlelake.streaming.silver_stream import plausible_time
 
 
@@ -55,7 +56,8 @@ def store_by_batch(rows: DataFrame, number: str, path: str, checkpoint: str,
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with micro_batch_settings(rows.sparkSession):
+        return writer.start()
 
 
 def start_hour_completion(hours: DataFrame, path: str, checkpoint: str,
