@@ -27,10 +27,9 @@ from candlelake.schemas import (
     EPOCH_COLUMNS,
     FIELD_DEFAULTS,
     KLINE_FIELDS,
-    RENAMED_SCHEMA,
     SILVER_COLUMNS,
     WIRE_PATHS,
-    WIRE_SCHEMA,
+    message_schemas,
 )
 
 POSITION = ["partition", "offset"]
@@ -43,26 +42,29 @@ def read_values(topic: DataFrame) -> DataFrame:
                         utf8_text(F.col("value")).alias("value_text"))
 
 
-# A text field whose value begins neither like a string nor like null, or something that looks like one.
-_UNQUOTED = r'"[esiochlvqVQB]"\s*:\s*[^"n\s]'
 _TEXT_PATHS = {name: path for (name, kind), path in zip(DECODED_FIELDS, WIRE_PATHS) if kind in ("text", "decimal")}
 
 
-def mistyped_texts(text: F.Column) -> F.Column:
-    """Names of the text fields whose JSON value is a number, a truth value, a list or an object.
+def mistyped_texts(text: F.Column, fields: list[str]) -> F.Column:
+    """Names of those text fields whose JSON value is a number, a truth value, a list or an object.
 
     Null for messages without any, which is told without parsing them.
     """
+    paths = {name: path for name, path in _TEXT_PATHS.items() if name in fields}
+    if not paths:
+        return F.lit(None).cast("array<string>")
+    # One of the fields with a value that begins neither like a string nor like null, or what looks like it.
+    unquoted = f'''"[{"".join(sorted({path[-1] for path in paths.values()}))}]"\\s*:\\s*[^"n\\s]'''
     message = F.try_parse_json(text)
     names = [F.when(F.schema_of_variant(F.try_variant_get(message, path, "variant")).isin("STRING", "VOID"),
                     F.lit(None)).when(F.try_variant_get(message, path, "variant").isNotNull(), F.lit(name))
-             for name, path in _TEXT_PATHS.items()]
-    return F.when(text.rlike(_UNQUOTED), F.array_compact(F.array(*names)))
+             for name, path in paths.items()]
+    return F.when(text.rlike(unquoted), F.array_compact(F.array(*names)))
 
 
 def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str] | None = None,
-                 quoted_texts: bool = False) -> DataFrame:
-    """Parse each message into its 20 named fields, keeping wire types.
+                 quoted_texts: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """Parse each message into its 20 named fields, or those of them in ``fields``, keeping wire types.
 
     Keys are matched case-sensitively.  Text that is not one JSON object gives
     all fields null, ``"k": null`` nulls the 17 candle fields, and a field of
@@ -71,13 +73,15 @@ def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str
     strings are null instead.
     """
     keep = POSITION + ["timestamp"] if keep is None else keep
+    fields = DECODED_COLUMNS if fields is None else fields
     text = F.col(text_col)
-    message = one_object(text, WIRE_SCHEMA).cast(RENAMED_SCHEMA)
+    wire, renamed = message_schemas(fields)
+    message = one_object(text, wire).cast(renamed)
     # The parsed struct is produced by a one-element explode.  Filters on the
     # decoded fields (quality checks, hour selection) cannot be pushed below a
     # generator, so the JSON is parsed once per message instead of once per
     # field reference in every pushed-down predicate.
-    wrong = mistyped_texts(text) if quoted_texts else F.lit(None).cast("array<string>")
+    wrong = mistyped_texts(text, fields) if quoted_texts else F.lit(None).cast("array<string>")
     parsed = values.select(*keep, F.explode(F.array(F.struct(
         message.alias("message"), wrong.alias("wrong")))).alias("_m"))
 
@@ -87,8 +91,8 @@ def decode_kline(values: DataFrame, text_col: str = "value_text", keep: list[str
             value = F.when(~F.coalesce(F.array_contains("_m.wrong", name), F.lit(False)), value)
         return value.alias(name)
 
-    return parsed.select(*keep, *[field("", name) for name, _ in ENVELOPE_FIELDS],
-                         *[field("kline.", name) for name, _ in KLINE_FIELDS])
+    return parsed.select(*keep, *[field("", name) for name, _ in ENVELOPE_FIELDS if name in fields],
+                         *[field("kline.", name) for name, _ in KLINE_FIELDS if name in fields])
 
 
 def fill_kline_defaults(decoded: DataFrame) -> DataFrame:
@@ -126,19 +130,26 @@ def add_local_date_hour(typed: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     })
 
 
-def typed_messages(topic: DataFrame, tz: str = LOCAL_TZ, keep_value: bool = False) -> DataFrame:
+def typed_messages(topic: DataFrame, tz: str = LOCAL_TZ, keep_value: bool = False,
+                   columns: list[str] | None = None) -> DataFrame:
     """Every topic message as a typed silver row plus its position and broker time.
 
     This is silver before deduplication: decode, defaults, times, casts and
     the local date and hour, in one projection.  ``keep_value`` also keeps
-    the raw message bytes as ``value``.
+    the raw message bytes as ``value``.  With ``columns``, only these of
+    silver's columns are decoded, which takes less time the fewer they are.
     """
+    columns = SILVER_COLUMNS if columns is None else columns
+    needed = {"event_time", *columns} if {"date", "hour"} & {*columns} else {*columns}
+    fields = [name for name in DECODED_COLUMNS if EPOCH_COLUMNS.get(name, name) in needed]
     values = topic.select("partition", "offset", "timestamp", "value",
                           utf8_text(F.col("value")).alias("value_text"))
     extra = ["value"] if keep_value else []
-    decoded = decode_kline(values, keep=POSITION + ["timestamp"] + extra, quoted_texts=True)
-    typed = add_local_date_hour(cast_kline_measures(kline_times(fill_kline_defaults(decoded))), tz)
-    return typed.select(*ARRIVAL, *SILVER_COLUMNS, *extra)
+    decoded = decode_kline(values, keep=POSITION + ["timestamp"] + extra, quoted_texts=True, fields=fields)
+    typed = cast_kline_measures(kline_times(fill_kline_defaults(decoded)))
+    if "event_time" in needed:
+        typed = add_local_date_hour(typed, tz)
+    return typed.select(*ARRIVAL, *columns, *extra)
 
 
 def typed_from_raw(raw: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

@@ -105,6 +105,20 @@ RENAMED_SCHEMA = T.StructType(
         [T.StructField(n, _KIND_TYPES[k]) for n, k in KLINE_FIELDS]))]
 )
 
+
+def message_schemas(columns: list[str]) -> tuple[T.StructType, T.StructType]:
+    """The parts of WIRE_SCHEMA and RENAMED_SCHEMA that hold these decoded columns, and always the symbol."""
+    envelope = [i for i, (name, _) in enumerate(ENVELOPE_FIELDS) if name in columns or name == "symbol"]
+    kline = [i for i, (name, _) in enumerate(KLINE_FIELDS) if name in columns]
+
+    def part(schema: T.StructType) -> T.StructType:
+        inner = schema.fields[-1]
+        inside = [T.StructField(inner.name, T.StructType([inner.dataType.fields[i] for i in kline]))] if kline else []
+        return T.StructType([schema.fields[i] for i in envelope] + inside)
+
+    return part(WIRE_SCHEMA), part(RENAMED_SCHEMA)
+
+
 _SILVER_KIND_TYPES = {
     "text": T.StringType(), "epoch_ms": T.TimestampType(), "trade_id": T.LongType(),
     "count": T.LongType(), "flag": T.BooleanType(), "decimal": T.DoubleType(),

@@ -26,7 +26,7 @@ def hour_completion(topic_stream: DataFrame, delay: str = "1 minute", tz: str =
 
     Messages that ``implausible_rows`` gives belong to no window.
     """
-    typed = typed_messages(topic_stream, tz).where(plausible_time())
+    typed = typed_messages(topic_stream, tz, columns=["event_time", "symbol", "is_kline_closed"]).where(plausible_time())
     hours = (typed.withWatermark("event_time", delay)
              .groupBy(F.window("event_time", "1 hour").alias("w"))
              .agg(F.count(F.lit(1)).alias("messages"),

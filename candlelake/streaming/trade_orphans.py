@@ -23,7 +23,8 @@ def trade_orphans(topic_stream: DataFrame, delay: str = "1 minute", tz: str = LO
 
     Late messages, and those that ``implausible_rows`` gives, take no part.
     """
-    keys = (bound_lateness(typed_messages(topic_stream, tz), delay).groupBy("event_time", "symbol")
+    typed = typed_messages(topic_stream, tz, columns=["event_time", "symbol", "is_kline_closed"])
+    keys = (bound_lateness(typed, delay).groupBy("event_time", "symbol")
             .agg(F.bool_or("is_kline_closed").alias("has_state")))
     return keys.where(~F.col("has_state")).select(
         instant_to_local_ntz(F.col("event_time"), tz).alias("event_time"), "symbol")

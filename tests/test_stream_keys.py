@@ -50,3 +50,19 @@ def test_orphans_are_reported_once_after_their_deadline(spark, tmp_path):
     found = spark.read.parquet(str(tmp_path / "orphans")).collect()
     assert [(r.symbol, r.event_time) for r in found] == [("open", dt.datetime(2026, 5, 10, 19))]
     assert found[0].due_batch > 1
+
+
+# Made-up messages, most of them deliberately broken.
+ODD_MESSAGES = [
+    kline(), kline(x=True), kline(E=0), kline(E=99999999999999), kline(symbol=5), kline(o=1.5), kline(x="yes"),
+    kline(f=10**30), kline(n="3"), {**kline(), "E": None}, {**kline(), "E": "1778414400123"}, {**kline(), "k": None},
+    {**kline(), "k": [1]}, {"s": "ABCUSDT"}, {"E": 1778414400123}, "[1]", "{}", "", None, '{"E":1778414400123} x',
+    '{"E":1778414400123,"s":"ABCUSDT","k":{"o":"1.5}', '{"E":1778414400123,"s":"ABCUSDT","k":{"o":1.5.5}}']
+
+
+def test_some_columns_are_decoded_as_all_are(spark):
+    messages = topic(spark, ODD_MESSAGES)
+    every = typed_messages(messages)
+    for columns in (["event_time", "symbol", "is_kline_closed"], ["event_time"], ["open_price"], ["date", "symbol"]):
+        wanted = every.select("offset", *columns).orderBy("offset").collect()
+        assert typed_messages(messages, columns=columns).select("offset", *columns).orderBy("offset").collect() == wanted
