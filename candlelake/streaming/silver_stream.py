@@ -74,9 +74,12 @@ def silver_stream(topic_stream: DataFrame, delay: str | None = "1 minute",
 
 def implausible_rows(topic_stream: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """The streaming rows that watermarked streams leave out: event times that are null
-    or outside years 2000-2099.  ``start_silver_stream`` can store them in a table of their own."""
-    typed = typed_messages(topic_stream, tz).select(*SILVER_COLUMNS)
-    return typed.where(~F.coalesce(plausible_time(), F.lit(False)))
+    or outside years 2000-2099.  ``start_silver_stream`` can store them in a table of their own.
+
+    They are few, so every message's time is read first, and the rest only of those that are left out."""
+    left_out = ~F.coalesce(plausible_time(), F.lit(False))
+    found = typed_messages(topic_stream, tz, keep_value=True, columns=["event_time"]).where(left_out)
+    return typed_messages(found, tz).select(*SILVER_COLUMNS)
 
 
 def start_silver_stream(silver: DataFrame, path: str, checkpoint: str,

@@ -7,7 +7,7 @@ from candlelake.operators.decode import typed_messages
 from candlelake.operators.dedup import dedup_snapshots
 from candlelake.schemas import SILVER_COLUMNS
 from candlelake.sources import read_topic_stream
-from candlelake.streaming import start_prefer_closed, start_trade_orphans, trade_orphans
+from candlelake.streaming import implausible_rows, start_prefer_closed, start_trade_orphans, trade_orphans
 from tests.kline_rows import kline, topic
 
 NOON = 1778414400000
@@ -66,3 +66,15 @@ def test_some_columns_are_decoded_as_all_are(spark):
     for columns in (["event_time", "symbol", "is_kline_closed"], ["event_time"], ["open_price"], ["date", "symbol"]):
         wanted = every.select("offset", *columns).orderBy("offset").collect()
         assert typed_messages(messages, columns=columns).select("offset", *columns).orderBy("offset").collect() == wanted
+
+
+def test_times_are_tested_before_the_other_fields_are_read(spark, capsys):
+    messages = topic(spark, ODD_MESSAGES)
+    left_out = implausible_rows(messages)
+    every = typed_messages(messages).select(*SILVER_COLUMNS)
+    wanted = every.where("coalesce(year(event_time) not between 2000 and 2099, true)")
+    assert wanted.count() > 5
+    assert left_out.exceptAll(wanted).count() == wanted.exceptAll(left_out).count() == 0
+    left_out.explain()
+    # Two parsing steps: one for the times of all messages, one for what is left.
+    assert capsys.readouterr().out.count("Generate explode") == 2
